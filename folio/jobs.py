@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions import html as html_fn
+from folio.functions import product as product_fn
 from folio.operators import merge, report, validate
-from folio.plans import load
+from folio.plans import crawl, extract, load
 from folio.schema import BOOKS_COLUMNS, RECORD_FIELDS
 from folio.session import fresh_dir
 from folio.sources.tables import read_table, run_started_at, table_path
@@ -166,3 +168,149 @@ def checkpoint_batch(spark: SparkSession, root: str) -> DataFrame:
     """Save the staged batches and read them back, as the hand-off between extraction and load."""
     path = fresh_dir(spark, "checkpoint_batch")
     return load.checkpoint_batch(spark, read_table(spark, root, "book_batches"), path)
+
+
+# -- pages: clean-up and selection ----------------------------------------------------
+
+def _pages_with_kind(spark: SparkSession, root: str) -> DataFrame:
+    listing = read_table(spark, root, "catalog_pages").select(F.lit("listing").alias("kind"), "fetch_id", "html")
+    product = read_table(spark, root, "product_pages").select(F.lit("product").alias("kind"), "fetch_id", "html")
+    return listing.unionByName(product).filter(F.col("html").isNotNull())
+
+
+def normalize_html(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetched page in one markup form."""
+    return _pages_with_kind(spark, root).select("kind", "fetch_id", html_fn.normalize_html(F.col("html")).alias("html"))
+
+
+def strip_scripts_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetched page without comments and script blocks."""
+    return _pages_with_kind(spark, root).select(
+        "kind", "fetch_id", html_fn.strip_scripts_comments(F.col("html")).alias("html")
+    )
+
+
+def select_elements(spark: SparkSession, root: str, tag: str = "li", css_class: str | None = None) -> DataFrame:
+    """Elements by tag and class in the raw ``pages`` table, one row per match."""
+    pages = read_table(spark, root, "pages").select("page_id", "html")
+    return pages.select("page_id", F.posexplode(html_fn.select_elements(F.col("html"), tag, css_class)).alias("pos", "element"))
+
+
+def _product_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "product_pages")
+
+
+def _clean_product(spark: SparkSession, root: str) -> DataFrame:
+    pages = _product_pages(spark, root).filter(F.col("html").isNotNull())
+    return pages.select("fetch_id", html_fn.clean_html(F.col("html")).alias("page"))
+
+
+def table_cells(spark: SparkSession, root: str) -> DataFrame:
+    return _clean_product(spark, root).select("fetch_id", product_fn.table_cells(F.col("page")).alias("cells"))
+
+
+def product_table_fields(spark: SparkSession, root: str) -> DataFrame:
+    cells = _clean_product(spark, root).select("fetch_id", product_fn.table_cells(F.col("page")).alias("cells"))
+    fields = product_fn.table_fields(F.col("cells"))
+    return cells.select("fetch_id", *fields, product_fn.bad_cells(fields).alias("bad_cells"))
+
+
+def category_slug(spark: SparkSession, root: str) -> DataFrame:
+    return _clean_product(spark, root).select("fetch_id", product_fn.category_slug(F.col("page")).alias("category"))
+
+
+def star_rating(spark: SparkSession, root: str) -> DataFrame:
+    words = _clean_product(spark, root).select("fetch_id", product_fn.rating_word(F.col("page")).alias("word"))
+    return words.select("fetch_id", "word", product_fn.star_rate(F.col("word")).alias("rate"))
+
+
+def display_price(spark: SparkSession, root: str) -> DataFrame:
+    return _clean_product(spark, root).select("fetch_id", product_fn.display_price(F.col("page")).alias("price"))
+
+
+def extract_products(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every product fetch that extracts cleanly; bad pages go to the quarantine."""
+    records, _ = extract.extract_products(_product_pages(spark, root), on_error="quarantine")
+    return records
+
+
+def extract_products_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every product fetch that cannot yield a record, with the fields that failed."""
+    _, bad = extract.extract_products(_product_pages(spark, root), on_error="quarantine")
+    return bad
+
+
+# -- the crawl ----------------------------------------------------------------------
+
+
+def _crawl_inputs(spark: SparkSession, root: str, run: int | None = None):
+    runs = read_table(spark, root, "crawl_runs")
+    listing = read_table(spark, root, "catalog_pages")
+    product = read_table(spark, root, "product_pages")
+    if run is not None:
+        listing = listing.filter(F.col("run_id") == F.lit(run))
+        product = product.filter(F.col("run_id") == F.lit(run))
+    return runs, listing, product, read_table(spark, root, "sites")
+
+
+def page_urls(spark: SparkSession, root: str, first: int = 1, last: int | None = None) -> DataFrame:
+    return crawl.page_urls(read_table(spark, root, "sites"), read_table(spark, root, "catalog_pages"), first, last)
+
+
+def crawl_listing(spark: SparkSession, root: str) -> DataFrame:
+    runs, listing, _, _ = _crawl_inputs(spark, root)
+    return crawl.crawl_listing(runs, listing)
+
+
+def crawl_stop_report(spark: SparkSession, root: str) -> DataFrame:
+    runs, listing, _, _ = _crawl_inputs(spark, root)
+    return crawl.crawl_stop_report(runs, listing)
+
+
+def listing_tiles(spark: SparkSession, root: str) -> DataFrame:
+    listing = read_table(spark, root, "catalog_pages")
+    return crawl.tiles(listing, ["fetch_id", "run_id", "site_id", "page_no"])
+
+
+def tile_links(spark: SparkSession, root: str) -> DataFrame:
+    listing = read_table(spark, root, "catalog_pages")
+    links = crawl.tile_links(crawl.tiles(listing, ["fetch_id", "run_id", "site_id", "page_no"]), read_table(spark, root, "sites"))
+    return links.select("fetch_id", "run_id", "site_id", "page_no", "pos", "url")
+
+
+def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The saved page for every (run, url) requested, written out before anything reads it."""
+    served = crawl.latest_fetches(_product_pages(spark, root))
+    path = fresh_dir(spark, "fetch_pages")
+    return load.checkpoint_batch(spark, served, path)
+
+
+def duplicate_links(spark: SparkSession, root: str) -> DataFrame:
+    runs, listing, _, sites = _crawl_inputs(spark, root)
+    return crawl.duplicate_links(runs, listing, sites)
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    runs, listing, product, sites = _crawl_inputs(spark, root)
+    return crawl.refetch_queue(runs, listing, product, sites)
+
+
+def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.fetch_error_summary(read_table(spark, root, "catalog_pages"), _product_pages(spark, root))
+
+
+def scrape_products(spark: SparkSession, root: str, run: int | None = None) -> DataFrame:
+    """One record per kept link whose latest good page extracts cleanly; saved for the load step."""
+    runs, listing, product, sites = _crawl_inputs(spark, root, run)
+    records, bad = crawl.scrape(runs, listing, product, sites)
+    folder = fresh_dir(spark, "scrape_products")
+    load.checkpoint_batch(spark, bad, f"{folder}/quarantine")
+    return load.checkpoint_batch(spark, records, f"{folder}/batch")
+
+
+def stale_books(spark: SparkSession, root: str) -> DataFrame:
+    """Books whose code no staged batch and no extracted product page mentions."""
+    batch_keys = read_table(spark, root, "book_batches").select("upc")
+    page_keys = extract_products(spark, root).select("upc")
+    mentioned = batch_keys.unionByName(page_keys).filter(F.col("upc").isNotNull())
+    return _books(spark, root).join(mentioned, "upc", "left_anti").select("upc", "category", "created")
