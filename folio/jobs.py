@@ -314,3 +314,28 @@ def stale_books(spark: SparkSession, root: str) -> DataFrame:
     page_keys = extract_products(spark, root).select("upc")
     mentioned = batch_keys.unionByName(page_keys).filter(F.col("upc").isNotNull())
     return _books(spark, root).join(mentioned, "upc", "left_anti").select("upc", "category", "created")
+
+
+# -- the crawl-and-load cycle ---------------------------------------------------------
+
+# The run a crawl-and-load job processes when none is named: the first run that kept its pages.
+DEFAULT_CRAWL_RUN = 14
+
+# The run whose earlier attempt stopped partway.
+DEFAULT_RESTART_RUN = 16
+
+
+def refresh_catalog(spark: SparkSession, root: str, run: int = DEFAULT_CRAWL_RUN,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Crawl, extract, validate and upsert one run; returns the new books table."""
+    from folio.plans import refresh
+
+    wh = warehouse or _warehouse(spark, root, "refresh_catalog")
+    runs, listing, product, sites = _crawl_inputs(spark, root)
+    return refresh.refresh_catalog(wh, runs, sites, listing, product, run, _now(spark, root, run)).books
+
+
+def refresh_restart(spark: SparkSession, root: str, run: int = DEFAULT_RESTART_RUN,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Resume a run whose earlier attempt stopped; the result equals one uninterrupted run."""
+    return refresh_catalog(spark, root, run, warehouse)

@@ -76,9 +76,14 @@ class LoadResult:
 
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame, staged_path: str, now: Column,
-                 touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_BYTES) -> str:
-    """Upsert staged rows into the current books and publish the result as a new version."""
-    books = warehouse.books()
+                 touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_BYTES,
+                 books: DataFrame | None = None) -> str:
+    """Upsert staged rows into books (the current version unless given) and publish a new version.
+
+    The staged batch is broadcast when its stored size is at most
+    ``broadcast_limit`` bytes; otherwise both sides are shuffled on ``upc``.
+    """
+    books = warehouse.books() if books is None else books
     small = broadcast_limit > 0 and total_bytes(warehouse.spark, staged_path) <= broadcast_limit
     merged = upsert(books, staged.select(*RECORD_FIELDS), now, touch_updated=touch_updated, broadcast_batch=small)
     warehouse.publish("books", merged.select(*BOOKS_COLUMNS), BOOKS_DDL)
