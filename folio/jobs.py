@@ -339,3 +339,108 @@ def refresh_restart(spark: SparkSession, root: str, run: int = DEFAULT_RESTART_R
                     warehouse: Warehouse | None = None) -> DataFrame:
     """Resume a run whose earlier attempt stopped; the result equals one uninterrupted run."""
     return refresh_catalog(spark, root, run, warehouse)
+
+
+# -- approximate answers ------------------------------------------------------------
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators import approx
+
+    return approx.approx_price_quantiles(read_table(spark, root, "book_batches"))
+
+
+def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators import approx
+
+    return approx.approx_distinct_products(read_table(spark, root, "book_batches"))
+
+
+def approx_top_categories(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
+    from folio.operators import approx
+
+    return approx.approx_top_categories(read_table(spark, root, "book_batches"), share)
+
+
+def approx_stock_report(spark: SparkSession, root: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    from folio.operators import approx
+
+    return approx.approx_stock_report(_books(spark, root), fraction, seed)
+
+
+# -- SQL, pandas functions and databases ------------------------------------------------
+
+# An ad-hoc question a notebook user would ask: price and stock of well-rated books per category.
+ADHOC_SQL = """
+SELECT category, count(*) AS books, avg(price) AS avg_price, sum(stock) AS copies
+FROM books
+WHERE rate >= :min_rate
+GROUP BY category
+"""
+
+
+def adhoc_query(spark: SparkSession, root: str, sql: str = ADHOC_SQL, args: dict | None = None) -> DataFrame:
+    """Run SQL over the folder's tables, registered under their names."""
+    from folio.plans import sql as sql_plan
+
+    sql_plan.register_tables(spark, root)
+    return sql_plan.adhoc_query(spark, sql, {"min_rate": 4} if args is None and sql is ADHOC_SQL else args)
+
+
+def run_sql_file(spark: SparkSession, root: str) -> DataFrame:
+    """Run the saved report file, which stores the report only when absent; returns the stored table."""
+    import os
+    import uuid
+
+    from folio.plans import sql as sql_plan
+
+    _books(spark, root).createOrReplaceTempView("books")
+    database = f"folio_reports_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_dir(spark, 'run_sql_file')}'")
+    script = os.path.join(os.path.dirname(sql_plan.__file__), "stock_report.sql")
+    sql_plan.run_sql_file(spark, f"file://{script}", {"results": f"{database}.results", "books": "books"})
+    return spark.table(f"{database}.results")
+
+
+def map_batches(spark: SparkSession, root: str, parts: int = 8) -> DataFrame:
+    """Parse the staged money texts with pandas, part by part, as an example of a caller's frame function."""
+    import pandas as pd
+
+    from folio.operators.batches import map_batches as run
+
+    def parse(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = pdf[["run_id", "url", "upc"]].copy()
+        for c in ("price_excl_tax", "price_incl_tax", "tax"):
+            out[c] = pd.to_numeric(pdf[c].str.strip(), errors="coerce")
+        return out
+
+    schema = "run_id long, url string, upc string, price_excl_tax double, price_incl_tax double, tax double"
+    return run(read_table(spark, root, "book_batches"), parse, schema, parts=parts)
+
+
+def _embedded_url(name: str) -> str:
+    import uuid
+
+    return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:12]};create=true"
+
+
+def books_jdbc_export(spark: SparkSession, root: str, url: str | None = None, table: str = "BOOKS") -> DataFrame:
+    """Write books to a database table, replacing it, and return what the table then holds.
+
+    Without ``url`` an in-memory database embedded in this process is used.
+    """
+    from folio.sources import jdbc
+
+    url = url or _embedded_url("books_export")
+    jdbc.write_jdbc(_books(spark, root), url, table)
+    return jdbc.read_jdbc(spark, url, table).select(*BOOKS_COLUMNS)
+
+
+def books_jdbc_import(spark: SparkSession, root: str, url: str | None = None, table: str = "BOOKS",
+                      parts: int = 4) -> DataFrame:
+    """Fill a database table with books, then read it back in ``parts`` ranges of ``stock``."""
+    from folio.sources import jdbc
+
+    url = url or _embedded_url("books_import")
+    jdbc.write_jdbc(_books(spark, root), url, table)
+    return jdbc.read_jdbc(spark, url, table, partition_column="stock", parts=parts).select(*BOOKS_COLUMNS)
