@@ -444,3 +444,55 @@ def books_jdbc_import(spark: SparkSession, root: str, url: str | None = None, ta
     url = url or _embedded_url("books_import")
     jdbc.write_jdbc(_books(spark, root), url, table)
     return jdbc.read_jdbc(spark, url, table, partition_column="stock", parts=parts).select(*BOOKS_COLUMNS)
+
+
+# -- streams ---------------------------------------------------------------------------
+
+
+def _page_stream(spark: SparkSession, root: str):
+    from folio.schema import PAGE_SCHEMA
+    from folio.streaming import pages as streams
+
+    return streams.read_stream(spark, root, PAGE_SCHEMA, "product_pages.parquet")
+
+
+def stream_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Product pages read as a stream; returns the records sink once every arrived page is processed."""
+    from folio.streaming import pages as streams
+
+    folder = fresh_dir(spark, "stream_extract")
+    streams.stream_extract(_page_stream(spark, root), f"{folder}/sink", f"{folder}/checkpoint")
+    return streams.extracted_records(spark, f"{folder}/sink")
+
+
+def stream_latest_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The best saved body per run and URL, kept as keyed stream state; returns the current state."""
+    from folio.streaming import pages as streams
+
+    folder = fresh_dir(spark, "stream_latest_fetch")
+    streams.stream_latest_fetch(_page_stream(spark, root), f"{folder}/sink", f"{folder}/checkpoint")
+    return streams.latest_fetch_state(spark, f"{folder}/sink")
+
+
+def _all_started(spark: SparkSession, root: str) -> dict[int, object]:
+    return {int(r["run_id"]): r["started_at"] for r in read_table(spark, root, "crawl_runs").select("run_id", "started_at").collect()}
+
+
+def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert product records into books as pages stream in; returns books afterwards."""
+    from folio.streaming import pages as streams
+
+    wh = _warehouse(spark, root, "stream_refresh")
+    streams.stream_refresh(_page_stream(spark, root), wh, _all_started(spark, root), f"{wh.root}/_checkpoint")
+    return wh.books()
+
+
+def stream_stock_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the stock report current while staged batches stream into books; returns the last report."""
+    from folio.schema import BATCH_SCHEMA
+    from folio.streaming import pages as streams
+
+    wh = _warehouse(spark, root, "stream_stock_report")
+    stream = streams.read_stream(spark, root, BATCH_SCHEMA, "book_batches.parquet")
+    streams.stream_stock_report(stream, wh, _all_started(spark, root), f"{wh.root}/_checkpoint")
+    return spark.table(wh.qualified("results"))
