@@ -9,7 +9,7 @@ reasons a page is quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.html import element_pattern
@@ -56,18 +56,17 @@ def listing_tiles(clean: Column) -> Column:
     return F.regexp_extract_all(clean, _lit(TILE), 1)
 
 
+def first_match(text: Column, pattern: str) -> Column:
+    """The first whole match of ``pattern``, or ``''`` when there is none (every match is non-empty)."""
+    return F.regexp_extract(text, pattern, 0)
+
+
 def first_anchor_href(tile: Column) -> Column:
     """``href`` of the tile's first ``<a>``; null when there is no anchor or it has no href."""
-    anchor = F.regexp_substr(tile, _lit(ANCHOR))
+    anchor = first_match(tile, ANCHOR)
     return F.when(anchor.rlike(HREF), F.regexp_extract(anchor, HREF, 1))
 
 
-def table_cells(clean: Column) -> Column:
-    """Data cells of the first striped table; null without such a table, empty when it has no cell."""
-    table = F.regexp_substr(clean, _lit(INFO_TABLE))
-    return F.when(table.isNotNull(), F.regexp_extract_all(table, _lit(CELL), 0))
-
-
 def text_cell(cell: Column) -> Column:
     return F.when(cell.rlike(TEXT_CELL), F.regexp_extract(cell, TEXT_CELL, 1))
 
@@ -103,26 +102,41 @@ def bad_cells(fields: list[Column]) -> Column:
     return F.array_compact(F.array(*[F.when(f.isNull(), F.lit(i + 1)) for i, f in enumerate(fields)]))
 
 
-def category_slug(clean: Column) -> Column:
-    """Lower-cased slug after ``/books/`` in the first breadcrumb list; null without one."""
-    crumb = F.regexp_substr(clean, _lit(BREADCRUMB))
-    found = F.regexp_substr(crumb, _lit(SLUG))
-    return F.when(found.isNotNull(), F.lower(F.regexp_extract(found, SLUG, 1)))
-
-
-def rating_word(clean: Column) -> Column:
-    """The first star-rating word, stripped of white space; null when the page has none."""
-    found = F.regexp_substr(clean, _lit(RATING))
-    return F.when(found.isNotNull(), strip_ws(F.regexp_extract(found, RATING, 1)))
-
-
 def star_rate(word: Column) -> Column:
     """1 to 5 for the five rating words in any case; null for any other word."""
     words = F.create_map(*[x for k, v in RATE_WORDS.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(words, F.lower(word))
 
 
-def display_price(clean: Column) -> Column:
-    """The first pound display price as a number; null without one, or when it is not a plain decimal."""
-    found = F.regexp_substr(clean, _lit(PRICE))
-    return decimal_value(F.regexp_extract(found, PRICE, 1))
+def page_parts(pages: DataFrame, page: str = "_page", keep: list[str] | None = None) -> DataFrame:
+    """The pieces of each cleaned product page the fields are read from.
+
+    Built in separate projections so that each page-wide search runs once per
+    page: a later projection refers to an earlier result several times, which
+    keeps the optimizer from copying the search into every use. Adds
+    ``cells`` (null without the table), ``category``, ``word``, ``rate`` and
+    ``price``; ``keep`` names the other columns to carry.
+    """
+    keep = [c for c in (keep if keep is not None else pages.columns) if c != page]
+    found = pages.select(
+        *keep,
+        first_match(F.col(page), INFO_TABLE).alias("_table"),
+        first_match(F.col(page), BREADCRUMB).alias("_crumb"),
+        first_match(F.col(page), RATING).alias("_rating"),
+        first_match(F.col(page), PRICE).alias("_price"),
+    )
+    pieces = found.select(
+        *keep,
+        F.when(F.col("_table") != "", F.regexp_extract_all(F.col("_table"), _lit(CELL), 0)).alias("cells"),
+        first_match(F.col("_crumb"), SLUG).alias("_slug"),
+        F.when(F.col("_rating") != "", strip_ws(F.regexp_extract(F.col("_rating"), RATING, 1))).alias("word"),
+        F.when(F.col("_price") != "", F.regexp_extract(F.col("_price"), PRICE, 1)).alias("_price_text"),
+    )
+    return pieces.select(
+        *keep,
+        "cells",
+        F.when(F.col("_slug") != "", F.lower(F.regexp_extract(F.col("_slug"), SLUG, 1))).alias("category"),
+        "word",
+        star_rate(F.col("word")).alias("rate"),
+        decimal_value(F.col("_price_text")).alias("price"),
+    )

@@ -19,7 +19,7 @@ from folio.operators import merge, report, validate
 from folio.plans import crawl, extract, load
 from folio.schema import BOOKS_COLUMNS, RECORD_FIELDS
 from folio.session import fresh_dir
-from folio.sources.tables import read_table, run_started_at, table_path
+from folio.sources.tables import read_table, run_started_at, spread, table_path
 from folio.sources.warehouse import Warehouse
 
 # The run a single-batch job loads when none is named: the first run after the
@@ -197,35 +197,34 @@ def select_elements(spark: SparkSession, root: str, tag: str = "li", css_class:
 
 
 def _product_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "product_pages")
+    return spread(read_table(spark, root, "product_pages"))
 
 
-def _clean_product(spark: SparkSession, root: str) -> DataFrame:
+def _page_parts(spark: SparkSession, root: str) -> DataFrame:
     pages = _product_pages(spark, root).filter(F.col("html").isNotNull())
-    return pages.select("fetch_id", html_fn.clean_html(F.col("html")).alias("page"))
+    cleaned = pages.select("fetch_id", html_fn.clean_html(F.col("html")).alias("page"))
+    return product_fn.page_parts(cleaned, "page", ["fetch_id"])
 
 
 def table_cells(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_product(spark, root).select("fetch_id", product_fn.table_cells(F.col("page")).alias("cells"))
+    return _page_parts(spark, root).select("fetch_id", "cells")
 
 
 def product_table_fields(spark: SparkSession, root: str) -> DataFrame:
-    cells = _clean_product(spark, root).select("fetch_id", product_fn.table_cells(F.col("page")).alias("cells"))
     fields = product_fn.table_fields(F.col("cells"))
-    return cells.select("fetch_id", *fields, product_fn.bad_cells(fields).alias("bad_cells"))
+    return _page_parts(spark, root).select("fetch_id", *fields, product_fn.bad_cells(fields).alias("bad_cells"))
 
 
 def category_slug(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_product(spark, root).select("fetch_id", product_fn.category_slug(F.col("page")).alias("category"))
+    return _page_parts(spark, root).select("fetch_id", "category")
 
 
 def star_rating(spark: SparkSession, root: str) -> DataFrame:
-    words = _clean_product(spark, root).select("fetch_id", product_fn.rating_word(F.col("page")).alias("word"))
-    return words.select("fetch_id", "word", product_fn.star_rate(F.col("word")).alias("rate"))
+    return _page_parts(spark, root).select("fetch_id", "word", "rate")
 
 
 def display_price(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_product(spark, root).select("fetch_id", product_fn.display_price(F.col("page")).alias("price"))
+    return _page_parts(spark, root).select("fetch_id", "price")
 
 
 def extract_products(spark: SparkSession, root: str) -> DataFrame:
@@ -245,8 +244,8 @@ def extract_products_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def _crawl_inputs(spark: SparkSession, root: str, run: int | None = None):
     runs = read_table(spark, root, "crawl_runs")
-    listing = read_table(spark, root, "catalog_pages")
-    product = read_table(spark, root, "product_pages")
+    listing = spread(read_table(spark, root, "catalog_pages"))
+    product = spread(read_table(spark, root, "product_pages"))
     if run is not None:
         listing = listing.filter(F.col("run_id") == F.lit(run))
         product = product.filter(F.col("run_id") == F.lit(run))
@@ -302,10 +301,11 @@ def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
 def scrape_products(spark: SparkSession, root: str, run: int | None = None) -> DataFrame:
     """One record per kept link whose latest good page extracts cleanly; saved for the load step."""
     runs, listing, product, sites = _crawl_inputs(spark, root, run)
-    records, bad = crawl.scrape(runs, listing, product, sites)
+    marked = crawl.scrape_marked(runs, listing, product, sites)
     folder = fresh_dir(spark, "scrape_products")
-    load.checkpoint_batch(spark, bad, f"{folder}/quarantine")
-    return load.checkpoint_batch(spark, records, f"{folder}/batch")
+    crawl.save_marked(marked, folder)
+    saved = spark.read.parquet(folder).filter(F.col("outcome") == "records")
+    return saved.select(*[F.col(f.name).cast(f.dataType) for f in marked.schema.fields if f.name != "reasons"])
 
 
 def stale_books(spark: SparkSession, root: str) -> DataFrame:

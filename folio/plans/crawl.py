@@ -24,6 +24,7 @@ from folio.plans.extract import records_and_reasons
 from folio.schema import RECORD_FIELDS
 
 SEQ = ["run_id", "site_id"]
+SCRAPE_KEYS = ["run_id", "site_id", "page_no", "pos", "url"]
 
 
 def _earliest() -> Column:
@@ -178,23 +179,40 @@ def latest_good_fetches(product: DataFrame) -> DataFrame:
     )
 
 
+def scrape_marked(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every kept link with its ten fields and ``reasons`` (``['fetch']`` when it has no good fetch)."""
+    links = listing_links(runs, listing, sites).select(*SEQ, "page_no", "pos", "url")
+    pages = latest_good_fetches(product).select("run_id", "url", "html")
+    joined = links.join(pages, ["run_id", "url"], "left")
+    return records_and_reasons(joined, keep=SCRAPE_KEYS)
+
+
 def scrape(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame):
     """Follow every kept link to its latest good product page and extract it.
 
     Returns (records, quarantine): one record per link whose page extracts
-    cleanly; every other link with its reasons (``['fetch']`` when the link has
-    no good fetch in the run).
+    cleanly; every other link with its reasons.
     """
-    links = listing_links(runs, listing, sites).select(*SEQ, "page_no", "pos", "url")
-    pages = latest_good_fetches(product).select("run_id", "url", "html")
-    joined = links.join(pages, ["run_id", "url"], "left")
-    keep = [*SEQ, "page_no", "pos", "url"]
-    marked = records_and_reasons(joined, keep=keep)
-    records = marked.filter(F.size("reasons") == 0).select(*keep, *RECORD_FIELDS)
-    bad = marked.filter(F.size("reasons") > 0).select(*keep, "reasons")
+    marked = scrape_marked(runs, listing, product, sites)
+    return split_marked(marked)
+
+
+def split_marked(marked: DataFrame):
+    records = marked.filter(F.size("reasons") == 0).select(*SCRAPE_KEYS, *RECORD_FIELDS)
+    bad = marked.filter(F.size("reasons") > 0).select(*SCRAPE_KEYS, "reasons")
     return records, bad
 
 
+def save_marked(marked: DataFrame, path: str) -> None:
+    """Write records and quarantine in one pass, as ``outcome=records`` and ``outcome=quarantine``."""
+    outcome = F.when(F.size("reasons") == 0, F.lit("records")).otherwise(F.lit("quarantine"))
+    marked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def read_marked(spark, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 def duplicate_links(runs: DataFrame, listing: DataFrame, sites: DataFrame) -> DataFrame:
     """Links that occur on two or more tiles of one run and site's kept pages."""
     return (

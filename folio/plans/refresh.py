@@ -4,8 +4,11 @@ Every attempt at a run gets its own folder ``<warehouse>/_runs/run=<R>/<attempt>
 holding, in order of writing:
 
 * ``base``: the books version the attempt merges into;
-* ``batch/`` and ``quarantine/``: the extracted records and the pages that
-  failed extraction (complete once ``_SUCCESS`` is present);
+* ``extracted/``: every kept link with its fields and reasons, split into
+  ``outcome=records`` and ``outcome=quarantine`` (the pages that failed
+  extraction, with the fields that failed);
+* ``batch/``: the good records in the staged layout (complete once
+  ``_SUCCESS`` is present);
 * ``done``: the books version the attempt published.
 
 A new attempt first looks for an earlier attempt of the same run without
@@ -60,8 +63,9 @@ class Attempt:
         return f"{self.path}/batch"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.path}/quarantine"
+    def extracted(self) -> str:
+        """Every kept link with its reasons, written as ``outcome=records`` and ``outcome=quarantine``."""
+        return f"{self.path}/extracted"
 
 
 def attempts_dir(warehouse: Warehouse, run_id: int) -> str:
@@ -88,7 +92,23 @@ def stopped_attempt(warehouse: Warehouse, run_id: int) -> Attempt | None:
 def extracted_batch(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame):
     """(batch, quarantine) for the kept links of the given fetch logs, the batch in the staged layout."""
     records, bad = crawl.scrape(runs, listing, product, sites)
-    return records.select(*[F.col(f.name).cast(f.dataType) for f in BATCH_SCHEMA.fields]), bad
+    return as_batch(records), bad
+
+
+def as_batch(records: DataFrame) -> DataFrame:
+    return records.select(*[F.col(f.name).cast(f.dataType) for f in BATCH_SCHEMA.fields])
+
+
+def save_extraction(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame, attempt: "Attempt") -> None:
+    """Extract once and write the batch and the quarantine beside it.
+
+    Both come from one pass written partitioned by outcome; the batch folder
+    is then the staged layout of the good records, committed with ``_SUCCESS``.
+    """
+    spark = listing.sparkSession
+    crawl.save_marked(crawl.scrape_marked(runs, listing, product, sites), attempt.extracted)
+    marked = spark.read.parquet(attempt.extracted)
+    as_batch(marked.filter(F.col("outcome") == "records")).write.mode("overwrite").parquet(attempt.batch)
 
 
 @dataclass
@@ -119,9 +139,7 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
         batch_path = prior.batch
     else:
         mine = F.col("run_id") == F.lit(run_id)
-        batch, bad = extracted_batch(runs, listing.filter(mine), product.filter(mine), sites)
-        bad.write.mode("overwrite").parquet(attempt.quarantine)
-        batch.write.mode("overwrite").parquet(attempt.batch)
+        save_extraction(runs, listing.filter(mine), product.filter(mine), sites, attempt)
         batch_path = attempt.batch
     batch = spark.read.schema(BATCH_SCHEMA).parquet(batch_path)
 

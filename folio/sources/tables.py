@@ -14,6 +14,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than the cluster has task slots.
+
+    Page tables are CPU-bound (each page is searched by several regular
+    expressions); a table stored as a few large row groups would otherwise run
+    in a few tasks. Large tables already have more splits than slots and are
+    left unshuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def run_started_at(spark: SparkSession, root: str, run_id: int):
     """Start time of a run, used as its load time."""
     rows = (

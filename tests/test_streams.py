@@ -30,8 +30,7 @@ def test_stream_extract_equals_batch_extract(spark, sf001):
 
 
 def test_stream_extract_restart_lands_each_fetch_once(spark, sf0001, tmp_path):
-    sf001 = sf0001
-    parts = _split_into_files(spark, sf001, str(tmp_path / "src"), "desc")
+    parts = _split_into_files(spark, sf0001, str(tmp_path / "src"), "desc")
     inbox = tmp_path / "inbox"
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     for i, part in enumerate(parts):
@@ -40,17 +39,16 @@ def test_stream_extract_restart_lands_each_fetch_once(spark, sf0001, tmp_path):
         streams.stream_extract(stream, sink, ckpt)  # a fresh query each time: stop, then resume from the checkpoint
     records = streams.extracted_records(spark, sink)
     quarantine = streams.extracted_quarantine(spark, sink)
-    total = spark.read.parquet(f"{sf001}/product_pages.parquet").count()
+    total = spark.read.parquet(f"{sf0001}/product_pages.parquet").count()
     ids = [r[0] for r in records.select("fetch_id").union(quarantine.select("fetch_id")).collect()]
     assert len(ids) == len(set(ids)) == total
-    assert _sorted(records) == _sorted(jobs.extract_products(spark, sf001))
+    assert _sorted(records) == _sorted(jobs.extract_products(spark, sf0001))
 
 
 def test_stream_latest_fetch_equals_fetch_log_in_any_order(spark, sf0001, tmp_path):
-    sf001 = sf0001
-    expected = _sorted(crawl.latest_fetches(spark.read.parquet(f"{sf001}/product_pages.parquet")))
+    expected = _sorted(crawl.latest_fetches(spark.read.parquet(f"{sf0001}/product_pages.parquet")))
     for order in ("asc", "desc"):
-        parts = _split_into_files(spark, sf001, str(tmp_path / f"src_{order}"), order)
+        parts = _split_into_files(spark, sf0001, str(tmp_path / f"src_{order}"), order)
         inbox = tmp_path / f"inbox_{order}"
         sink, ckpt = str(tmp_path / f"sink_{order}"), str(tmp_path / f"ckpt_{order}")
         for i, part in enumerate(parts):
