@@ -496,3 +496,10 @@ def stream_stock_report(spark: SparkSession, root: str) -> DataFrame:
     stream = streams.read_stream(spark, root, BATCH_SCHEMA, "book_batches.parquet")
     streams.stream_stock_report(stream, wh, _all_started(spark, root), f"{wh.root}/_checkpoint")
     return spark.table(wh.qualified("results"))
+
+
+def category_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and category of the staged batches: products, mean price, copies and share of rows."""
+    from folio.operators.trends import category_price_trend as trend
+
+    return trend(read_table(spark, root, "book_batches").select("run_id", "category", "upc", "price", "stock"))

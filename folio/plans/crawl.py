@@ -250,3 +250,153 @@ def fetch_error_summary(listing: DataFrame, product: DataFrame) -> DataFrame:
     out = count(listing, "listing").unionByName(count(product, "product"))
     return out.select("kind", "run_id", "site_id", "status", "error",
                       F.col("fetches").cast("bigint").alias("fetches"), F.col("with_body").cast("bigint").alias("with_body"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views) for the crawl jobs.
+# The stop page is found by brute force: the smallest page number from 1 up to
+# one past the last good page that has no good fetch.
+
+FETCH_ERROR_SUMMARY_SQL = """
+SELECT 'listing' AS kind, run_id, site_id, status, error,
+       CAST(count(*) AS BIGINT) AS fetches, CAST(count(html) AS BIGINT) AS with_body
+FROM catalog_pages GROUP BY run_id, site_id, status, error
+UNION ALL
+SELECT 'product' AS kind, run_id, site_id, status, error,
+       CAST(count(*) AS BIGINT) AS fetches, CAST(count(html) AS BIGINT) AS with_body
+FROM product_pages GROUP BY run_id, site_id, status, error
+"""
+
+FETCH_PAGES_SQL = """
+WITH ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY run_id, url
+                              ORDER BY (html IS NOT NULL) DESC, fetched_at DESC, fetch_id DESC) AS rn,
+           count(*) OVER (PARTITION BY run_id, url) AS attempts
+    FROM product_pages)
+SELECT run_id, url, fetch_id, status, html, CASE WHEN html IS NULL THEN error END AS error,
+       CAST(attempts AS BIGINT) AS attempts
+FROM ranked WHERE rn = 1
+"""
+
+PAGE_URLS_SQL = """
+WITH numbered AS (
+    SELECT s.site_id, s.listing_template, unnest(generate_series(1, b.last)) AS page_no
+    FROM sites s JOIN (SELECT site_id, max(page_no) AS last FROM catalog_pages GROUP BY site_id) b
+         ON s.site_id = b.site_id)
+SELECT site_id, CAST(page_no AS BIGINT) AS page_no,
+       replace(listing_template, '%d', CAST(page_no AS VARCHAR)) AS url
+FROM numbered
+"""
+
+_STOPS_SQL = """
+ok AS (SELECT DISTINCT run_id, site_id, page_no FROM catalog_pages WHERE html IS NOT NULL),
+pairs AS (
+    SELECT p.run_id, p.site_id, coalesce(max(o.page_no), 0) + 1 AS top
+    FROM (SELECT DISTINCT run_id, site_id FROM catalog_pages) p
+    LEFT JOIN ok o ON o.run_id = p.run_id AND o.site_id = p.site_id
+    GROUP BY p.run_id, p.site_id),
+first_gap AS (
+    SELECT run_id, site_id, min(n) AS natural_stop
+    FROM (SELECT run_id, site_id, unnest(generate_series(1, top)) AS n FROM pairs) c
+    WHERE NOT EXISTS (SELECT 1 FROM ok o WHERE o.run_id = c.run_id AND o.site_id = c.site_id AND o.page_no = c.n)
+    GROUP BY run_id, site_id),
+stops AS (
+    SELECT n.run_id, n.site_id,
+           CASE WHEN r.max_pages IS NOT NULL AND r.max_pages + 1 < n.natural_stop
+                THEN r.max_pages + 1 ELSE n.natural_stop END AS stop_page,
+           coalesce(r.max_pages + 1 < n.natural_stop, false) AS capped
+    FROM first_gap n LEFT JOIN crawl_runs r ON r.run_id = n.run_id),
+first_fetch AS (
+    SELECT run_id, site_id, page_no, error,
+           row_number() OVER (PARTITION BY run_id, site_id, page_no ORDER BY fetched_at, fetch_id) AS rn
+    FROM catalog_pages),
+stop_info AS (
+    SELECT s.run_id, s.site_id, CAST(s.stop_page AS BIGINT) AS stop_page,
+           CASE WHEN NOT s.capped THEN f.error END AS stop_error
+    FROM stops s LEFT JOIN first_fetch f
+         ON f.run_id = s.run_id AND f.site_id = s.site_id AND f.page_no = s.stop_page AND f.rn = 1),
+kept AS (
+    SELECT c.run_id, c.site_id, c.page_no, c.fetch_id, c.url, c.html, i.stop_page, i.stop_error,
+           row_number() OVER (PARTITION BY c.run_id, c.site_id, c.page_no ORDER BY c.fetched_at, c.fetch_id) AS rn
+    FROM catalog_pages c JOIN stop_info i ON c.run_id = i.run_id AND c.site_id = i.site_id
+    WHERE c.html IS NOT NULL AND c.page_no < i.stop_page)
+"""
+
+CRAWL_LISTING_SQL = f"""
+WITH {_STOPS_SQL}
+SELECT run_id, site_id, page_no, url, html, stop_page, stop_error FROM kept WHERE rn = 1
+"""
+
+
+def _duck_clean(col: str) -> str:
+    """The page clean-up of ``folio.functions.html`` written in DuckDB SQL."""
+    name = r"regexp_extract(p, '^/?[A-Za-z][^\s/>]*')"
+    head = r"regexp_extract(p, '^[^>]*')"
+    fixed = (f"lower({name}) || regexp_replace(substr({head}, length({name}) + 1), "
+             r"""'(=\s*)''([^'']*)''', '\1"\2"', 'g') || substr(p, length({head}) + 1)""".replace("{head}", head))
+    decoded = f"replace(replace({col}, '&pound;', '£'), '&#163;', '£')"
+    normalized = (f"array_to_string(list_transform(string_split({decoded}, '<'), "
+                  f"lambda p, i: CASE WHEN i = 1 OR {name} = '' THEN p ELSE {fixed} END), '<')")
+    return rf"regexp_replace({normalized}, '(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script>|\z)', '', 'g')"
+
+
+_DUCK_TILE = r"""'(?s)<li\s(?:[^>]*?\s)?class="col-xs-6 col-sm-4 col-md-3 col-lg-3"[^>]*>(.*?)</li>'"""
+_DUCK_HREF = r"""regexp_extract(regexp_extract(tile, '<a(?:\s[^>]*)?>'), '\shref="([^"]*)"', 1)"""
+
+LISTING_TILES_SQL = f"""
+WITH t AS (
+    SELECT fetch_id, run_id, site_id, page_no, regexp_extract_all({_duck_clean('html')}, {_DUCK_TILE}, 1) AS tiles
+    FROM catalog_pages WHERE html IS NOT NULL)
+SELECT fetch_id, run_id, site_id, page_no, CAST(pos - 1 AS INTEGER) AS pos, tiles[pos] AS tile
+FROM t, generate_series(1, len(tiles)) AS g(pos)
+"""
+
+TILE_LINKS_SQL = f"""
+WITH tiles AS ({LISTING_TILES_SQL})
+SELECT t.fetch_id, t.run_id, t.site_id, t.page_no, t.pos, s.base_url || {_DUCK_HREF} AS url
+FROM tiles t JOIN sites s ON s.site_id = t.site_id
+"""
+
+_KEPT_LINKS_SQL = f"""
+WITH {_STOPS_SQL},
+kept_pages AS (
+    SELECT run_id, site_id, page_no, fetch_id, regexp_extract_all({_duck_clean('html')}, {_DUCK_TILE}, 1) AS tiles
+    FROM kept WHERE rn = 1),
+links AS (
+    SELECT k.run_id, k.site_id, k.page_no, CAST(g.pos - 1 AS INTEGER) AS pos, s.base_url || {_DUCK_HREF.replace('tile', 'k.tiles[g.pos]')} AS url
+    FROM kept_pages k, generate_series(1, len(k.tiles)) AS g(pos), sites s
+    WHERE s.site_id = k.site_id)
+"""
+
+DUPLICATE_LINKS_SQL = f"""
+{_KEPT_LINKS_SQL}
+SELECT run_id, site_id, url, CAST(count(*) AS BIGINT) AS times FROM links
+GROUP BY run_id, site_id, url HAVING count(*) > 1
+"""
+
+REFETCH_QUEUE_SQL = f"""
+{_KEPT_LINKS_SQL},
+distinct_links AS (SELECT DISTINCT run_id, site_id, url FROM links),
+fetches AS (
+    SELECT run_id, url, count(*) AS attempts, bool_or(html IS NOT NULL) AS any_good,
+           arg_max(error, fetched_at::VARCHAR || lpad(CAST(fetch_id AS VARCHAR), 20, '0')) AS last_error
+    FROM product_pages GROUP BY run_id, url)
+SELECT l.run_id, l.site_id, l.url, CAST(coalesce(f.attempts, 0) AS BIGINT) AS attempts, f.last_error
+FROM distinct_links l LEFT JOIN fetches f ON f.run_id = l.run_id AND f.url = l.url
+WHERE NOT coalesce(f.any_good, false)
+"""
+
+CRAWL_STOP_REPORT_SQL = f"""
+WITH {_STOPS_SQL},
+tiles AS (
+    SELECT run_id, site_id, sum(len(regexp_extract_all({_duck_clean('html')}, {_DUCK_TILE}, 1))) AS tiles_kept
+    FROM kept WHERE rn = 1 GROUP BY run_id, site_id),
+per_pair AS (
+    SELECT run_id, site_id, count(*) AS fetches, max(CASE WHEN html IS NOT NULL THEN page_no END) AS last_good
+    FROM catalog_pages GROUP BY run_id, site_id)
+SELECT i.run_id, i.site_id, CAST(i.stop_page - 1 AS BIGINT) AS pages_kept,
+       CAST(coalesce(t.tiles_kept, 0) AS BIGINT) AS tiles_kept, i.stop_page, i.stop_error,
+       coalesce(p.last_good > i.stop_page, false) AS truncated, CAST(p.fetches AS BIGINT) AS fetches
+FROM stop_info i JOIN per_pair p ON p.run_id = i.run_id AND p.site_id = i.site_id
+LEFT JOIN tiles t ON t.run_id = i.run_id AND t.site_id = i.site_id
+"""

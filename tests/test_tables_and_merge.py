@@ -146,3 +146,11 @@ def test_report_is_kept_unless_refreshed(spark, sf001, tmp_path):
     assert sorted(map(tuple, kept)) == sorted(map(tuple, first))
     fresh = load.materialize(wh, "results", report.stock_report(cheaper), refresh=True).collect()
     assert sorted(map(tuple, fresh)) != sorted(map(tuple, first))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_category_price_trend_matches_reference_sql(spark, request, folder):
+    from folio.operators.trends import CATEGORY_PRICE_TREND_SQL
+
+    root = request.getfixturevalue(folder)
+    assert_same_rows(jobs.category_price_trend(spark, root), duck(root), CATEGORY_PRICE_TREND_SQL)
