@@ -70,7 +70,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 4)
+        return round(v, 2)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
@@ -82,14 +82,22 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def normalized(rows) -> list:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """The DataFrame holds exactly the rows of the SQL result, in any order, columns by position.
 
+    Rows are matched after sorting on coarsely rounded values; floats must then
+    agree to a relative 1e-9, other values exactly.
+    """
+    def order(rows):
+        return sorted(rows, key=lambda r: _key(tuple(_norm(v) for v in r)))
 
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The DataFrame holds exactly the rows of the SQL result, in any order, columns by position."""
-    got = normalized(tuple(r) for r in df.collect())
-    expected = normalized(con.execute(sql).fetchall())
+    got = order([tuple(r) for r in df.collect()])
+    expected = order(con.execute(sql).fetchall())
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     for g, e in zip(got, expected):
-        assert g == e, f"{g} != {e}"
+        assert len(g) == len(e)
+        for a, b in zip(g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), f"{g} != {e}"
+            else:
+                assert _norm(a) == _norm(b), f"{g} != {e}"
