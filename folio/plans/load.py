@@ -172,3 +172,52 @@ def checkpoint_batch(spark: SparkSession, batch: DataFrame, path: str) -> DataFr
     schema = batch.schema
     batch.write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views) for the replay, in
+# closed form: after a run, each code holds the row of the last accepted run
+# that staged it (rows already in books otherwise), and a code that books did
+# not hold gets the start of the first accepted run that staged it.
+
+
+def _replay_ctes() -> str:
+    from folio.operators.validate import BATCH_REJECTIONS_SQL, CONFORMED_BATCH_SQL
+
+    return f"""
+conformed AS ({CONFORMED_BATCH_SQL}),
+verdicts AS ({BATCH_REJECTIONS_SQL}),
+accepted AS (SELECT c.* FROM conformed c JOIN verdicts v ON v.run_id = c.run_id WHERE NOT v.rejected),
+runs_list AS (SELECT DISTINCT run_id AS r FROM book_batches),
+upto AS (SELECT rl.r, a.* FROM runs_list rl JOIN accepted a ON a.run_id <= rl.r),
+last_rows AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY r, upc ORDER BY run_id DESC) AS rn FROM upto)
+    WHERE rn = 1),
+first_runs AS (SELECT r, upc, min(run_id) AS first_run FROM upto GROUP BY r, upc),
+books_r AS (SELECT rl.r, k.* FROM runs_list rl CROSS JOIN books k),
+state AS (
+    SELECT coalesce(k.r, l.r) AS r, coalesce(k.upc, l.upc) AS upc,
+           {', '.join(f"CASE WHEN l.upc IS NOT NULL THEN l.{c} ELSE k.{c} END AS {c}" for c in
+                      ['item_type', 'category', 'rate', 'price', 'price_excl_tax', 'price_incl_tax', 'tax', 'stock', 'reviews'])},
+           CASE WHEN k.upc IS NOT NULL THEN k.created ELSE s.started_at END AS created,
+           CASE WHEN k.upc IS NOT NULL THEN k.updated ELSE s.started_at END AS updated
+    FROM books_r k
+    FULL OUTER JOIN last_rows l ON k.r = l.r AND k.upc = l.upc
+    LEFT JOIN first_runs f ON f.r = l.r AND f.upc = l.upc
+    LEFT JOIN crawl_runs s ON s.run_id = f.first_run)
+"""
+
+
+REPLAY_BATCHES_SQL = f"""
+WITH {_replay_ctes()}
+SELECT upc, item_type, category, rate, price, price_excl_tax, price_incl_tax, tax, stock, reviews, created, updated
+FROM state WHERE r = (SELECT max(r) FROM runs_list)
+"""
+
+STOCK_REPORT_BY_RUN_SQL = f"""
+WITH {_replay_ctes()},
+q1 AS (SELECT r, rate, avg(CAST(price AS DOUBLE)) AS avg_price FROM state GROUP BY r, rate),
+q2 AS (SELECT rl.r, CAST(count(s.upc) AS BIGINT) AS qnt_books, max(s.created) AS stock_date
+       FROM runs_list rl LEFT JOIN state s ON s.r = rl.r AND s.stock <= 2 GROUP BY rl.r)
+SELECT CAST(q1.r AS BIGINT) AS run_id, q1.rate, q1.avg_price, q2.qnt_books, q2.stock_date
+FROM q1 JOIN q2 ON q1.r = q2.r
+"""

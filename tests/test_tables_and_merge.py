@@ -154,3 +154,12 @@ def test_category_price_trend_matches_reference_sql(spark, request, folder):
 
     root = request.getfixturevalue(folder)
     assert_same_rows(jobs.category_price_trend(spark, root), duck(root), CATEGORY_PRICE_TREND_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+@pytest.mark.parametrize("job,sql", [(jobs.replay_batches, load.REPLAY_BATCHES_SQL),
+                                     (jobs.stock_report_by_run, load.STOCK_REPORT_BY_RUN_SQL)],
+                         ids=["replay_batches", "stock_report_by_run"])
+def test_replay_matches_closed_form(spark, request, folder, job, sql):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, root), duck(root), sql)
