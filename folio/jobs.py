@@ -244,8 +244,8 @@ def extract_products_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def _crawl_inputs(spark: SparkSession, root: str, run: int | None = None):
     runs = read_table(spark, root, "crawl_runs")
-    listing = spread(read_table(spark, root, "catalog_pages"))
-    product = spread(read_table(spark, root, "product_pages"))
+    listing = read_table(spark, root, "catalog_pages")
+    product = read_table(spark, root, "product_pages")
     if run is not None:
         listing = listing.filter(F.col("run_id") == F.lit(run))
         product = product.filter(F.col("run_id") == F.lit(run))
@@ -267,19 +267,19 @@ def crawl_stop_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_tiles(spark: SparkSession, root: str) -> DataFrame:
-    listing = read_table(spark, root, "catalog_pages")
+    listing = spread(read_table(spark, root, "catalog_pages"))
     return crawl.tiles(listing, ["fetch_id", "run_id", "site_id", "page_no"])
 
 
 def tile_links(spark: SparkSession, root: str) -> DataFrame:
-    listing = read_table(spark, root, "catalog_pages")
+    listing = spread(read_table(spark, root, "catalog_pages"))
     links = crawl.tile_links(crawl.tiles(listing, ["fetch_id", "run_id", "site_id", "page_no"]), read_table(spark, root, "sites"))
     return links.select("fetch_id", "run_id", "site_id", "page_no", "pos", "url")
 
 
 def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
     """The saved page for every (run, url) requested, written out before anything reads it."""
-    served = crawl.latest_fetches(_product_pages(spark, root))
+    served = crawl.latest_fetches(read_table(spark, root, "product_pages"))
     path = fresh_dir(spark, "fetch_pages")
     return load.checkpoint_batch(spark, served, path)
 

@@ -22,6 +22,7 @@ from folio.functions.html import clean_html
 from folio.functions.product import first_anchor_href, listing_tiles
 from folio.plans.extract import records_and_reasons
 from folio.schema import RECORD_FIELDS
+from folio.sources.tables import by_key
 
 SEQ = ["run_id", "site_id"]
 SCRAPE_KEYS = ["run_id", "site_id", "page_no", "pos", "url"]
@@ -66,7 +67,7 @@ def kept_listing_pages(runs: DataFrame, listing: DataFrame) -> DataFrame:
     stops = stop_pages(runs, listing)
     good = listing.filter(F.col("html").isNotNull()).join(stops.select(*SEQ, "stop_page"), SEQ)
     return (
-        good.filter(F.col("page_no") < F.col("stop_page"))
+        by_key(good.filter(F.col("page_no") < F.col("stop_page")), *SEQ, "page_no")
         .groupBy(*SEQ, "page_no")
         .agg(
             F.min_by(F.struct("fetch_id", "url", "html"), _earliest()).alias("kept"),
@@ -161,7 +162,7 @@ def latest_fetches(product: DataFrame) -> DataFrame:
     """Per (run, url): the latest good fetch, else the latest failed one, and the number of attempts."""
     rank = F.struct(F.col("html").isNotNull(), F.col("fetched_at"), F.col("fetch_id"))
     best = F.max_by(F.struct("fetch_id", "status", "html", "error"), rank)
-    return product.groupBy("run_id", "url").agg(best.alias("best"), F.count(F.lit(1)).alias("attempts")).select(
+    return by_key(product, "run_id", "url").groupBy("run_id", "url").agg(best.alias("best"), F.count(F.lit(1)).alias("attempts")).select(
         "run_id", "url", "best.fetch_id", "best.status", "best.html",
         F.when(F.col("best.html").isNull(), F.col("best.error")).alias("error"),
         F.col("attempts").cast("bigint").alias("attempts"),
@@ -182,11 +183,28 @@ def latest_good_fetches(product: DataFrame) -> DataFrame:
 def scrape_marked(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame) -> DataFrame:
     """Every kept link with its ten fields and ``reasons`` (``['fetch']`` when it has no good fetch)."""
     links = listing_links(runs, listing, sites).select(*SEQ, "page_no", "pos", "url")
-    pages = latest_good_fetches(product).select("run_id", "url", "html")
-    joined = links.join(pages, ["run_id", "url"], "left")
+    winners = latest_good_fetch_ids(product)
+    bodies = by_key(product.filter(F.col("html").isNotNull()).select("fetch_id", "html"), "fetch_id")
+    linked = by_key(links.join(winners, ["run_id", "url"], "left"), "fetch_id")
+    joined = linked.join(bodies, "fetch_id", "left")
     return records_and_reasons(joined, keep=SCRAPE_KEYS)
 
 
+def latest_good_fetch_ids(product: DataFrame) -> DataFrame:
+    """Per (run, url) with some good fetch, the id of the latest one (ties to the larger id).
+
+    Chosen on narrow columns only; the page bodies are joined in afterwards by
+    ``fetch_id``, so page text crosses the network once.
+    """
+    rank = F.struct(F.col("fetched_at"), F.col("fetch_id"))
+    return (
+        product.filter(F.col("html").isNotNull())
+        .select("run_id", "url", "fetched_at", "fetch_id")
+        .groupBy("run_id", "url")
+        .agg(F.max_by("fetch_id", rank).alias("fetch_id"))
+    )
+
+
 def scrape(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame):
     """Follow every kept link to its latest good product page and extract it.
 
