@@ -23,7 +23,7 @@ def _decode(body: bytes) -> str:
         return body.decode("iso-8859-1")
 
 
-def _fetcher(timeout: float, allow_file: bool):
+def _fetcher(timeout: float, allow_file: bool, keep: list[str]):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import datetime
         import urllib.error
@@ -46,16 +46,58 @@ def _fetcher(timeout: float, allow_file: bool):
                     except Exception as err:
                         error = f"{type(err).__name__}: {err}"
                 out.append((url, status, html, error, stamp))
-            yield pd.DataFrame(out, columns=["url", "status", "html", "error", "fetched_at"])
+            fetched = pd.DataFrame(out, columns=["url", "status", "html", "error", "fetched_at"])
+            for c in keep:
+                fetched[c] = batch[c].to_numpy()
+            yield fetched
 
     return fetch
 
 
-def fetch_pages(urls: DataFrame, parallelism: int = 8, timeout: float = 30.0, allow_file: bool = False) -> DataFrame:
-    """One row ``(url, status, html, error, fetched_at)`` per requested URL.
+def fetch_pages(urls: DataFrame, parallelism: int = 8, timeout: float = 30.0, allow_file: bool = False,
+                keep: list[str] | None = None) -> DataFrame:
+    """One row ``(url, status, html, error, fetched_at)`` per requested URL, plus the ``keep`` columns.
 
     ``parallelism`` is the number of parts fetched at once, which caps the
     number of concurrent requests.
     """
-    parts = urls.select(F.col("url").cast("string")).repartition(parallelism)
-    return parts.mapInPandas(_fetcher(timeout, allow_file), FETCH_SCHEMA)
+    keep = list(keep or [])
+    extra = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema.fields if f.name in keep)
+    schema = FETCH_SCHEMA + (f", {extra}" if extra else "")
+    parts = urls.select(F.col("url").cast("string"), *keep).repartition(parallelism)
+    return parts.mapInPandas(_fetcher(timeout, allow_file, keep), schema)
+
+
+def crawl_listing_live(spark, template: str, save_to: str, max_pages: int | None = None, wave: int = 16,
+                       parallelism: int = 8, timeout: float = 30.0, allow_file: bool = False):
+    """Read a paginated listing from the network: pages 1, 2, ... until the first page that fails.
+
+    Pages are fetched in waves of ``wave`` numbers at once; each wave is saved
+    under ``save_to`` before it is read, so a retried task never fetches twice
+    for the same answer. Only each wave's first failed page number reaches the
+    driver. Returns ``(pages, stop_page, stop_error)``, where ``pages`` holds
+    ``page_no, url, status, html, error, fetched_at`` for the pages before the
+    stop page; pages without tiles do not stop the crawl.
+    """
+    first, wave_no, stop, stop_error = 1, 0, None, None
+    while stop is None:
+        last = first + wave - 1 if max_pages is None else min(first + wave - 1, max_pages)
+        if last < first:
+            stop = first
+            break
+        numbers = spark.range(first, last + 1).select(
+            F.col("id").alias("page_no"),
+            F.replace(F.lit(template), F.lit("%d"), F.col("id").cast("string")).alias("url"),
+        )
+        path = f"{save_to}/wave={wave_no}"
+        fetch_pages(numbers, parallelism, timeout, allow_file, keep=["page_no"]).write.mode("overwrite").parquet(path)
+        saved = spark.read.parquet(path)
+        failed = saved.filter(F.col("html").isNull()).orderBy("page_no").select("page_no", "error").take(1)
+        if failed:
+            stop, stop_error = failed[0]["page_no"], failed[0]["error"]
+        elif max_pages is not None and last >= max_pages:
+            stop = max_pages + 1
+        else:
+            first, wave_no = last + 1, wave_no + 1
+    pages = spark.read.parquet(save_to).filter(F.col("page_no") < F.lit(stop)).drop("wave")
+    return pages.select("page_no", "url", "status", "html", "error", "fetched_at"), stop, stop_error

@@ -117,3 +117,20 @@ def test_fetch_file_urls_only_when_asked(spark, tmp_path):
     assert got["missing.html"]["html"] is None and got["missing.html"]["error"]
     refused = http.fetch_pages(urls, 2).filter(F.col("html").isNotNull()).count()
     assert refused == 0
+
+
+def test_live_crawl_stops_at_the_first_failed_page(spark, tmp_path):
+    # Made-up listing pages: page 2 has no tiles, page 5 is missing, page 6 exists but follows the gap.
+    site = tmp_path / "site"
+    site.mkdir()
+    for n in (1, 2, 3, 4, 6):
+        tile = '' if n == 2 else '<li class="col-xs-6 col-sm-4 col-md-3 col-lg-3"><a href="x">x</a></li>'
+        (site / f"page-{n}.html").write_text(f"<ol>{tile}</ol>", encoding="utf-8")
+    template = f"file://{site}/page-%d.html"
+    pages, stop, error = http.crawl_listing_live(spark, template, str(tmp_path / "saved"), wave=3, parallelism=2,
+                                                 allow_file=True)
+    assert stop == 5 and error
+    assert sorted(r["page_no"] for r in pages.collect()) == [1, 2, 3, 4]
+    capped, stop, error = http.crawl_listing_live(spark, template, str(tmp_path / "saved_capped"), max_pages=2,
+                                                  wave=3, allow_file=True)
+    assert stop == 3 and error is None and capped.count() == 2
