@@ -62,18 +62,34 @@ def stop_pages(runs: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def bodies_by_fetch(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``fetch_id, html`` of the wanted fetches.
+
+    ``fetch_id`` is unique, so both sides are hash-partitioned on it into a
+    fixed number of parts (no hot key can exist), which keeps the CPU-bound
+    page work that follows spread over every task.
+    """
+    ids = by_key(wanted.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct(), "fetch_id")
+    bodies = by_key(pages.filter(F.col("html").isNotNull()).select("fetch_id", "html"), "fetch_id")
+    return bodies.join(ids, "fetch_id", "left_semi")
+
+
 def kept_listing_pages(runs: DataFrame, listing: DataFrame) -> DataFrame:
-    """The pages read before each sequence's stop page, one row per page from its earliest good fetch."""
+    """The pages read before each sequence's stop page, one row per page from its earliest good fetch.
+
+    The earliest good fetch is a grouped ``min_by``, combined map-side before
+    the shuffle, so a page fetched very many times is folded inside each task.
+    """
     stops = stop_pages(runs, listing)
-    good = listing.filter(F.col("html").isNotNull()).join(stops.select(*SEQ, "stop_page"), SEQ)
+    good = listing.filter(F.col("html").isNotNull()).join(stops.select(*SEQ, "stop_page", "stop_error"), SEQ)
     return (
-        by_key(good.filter(F.col("page_no") < F.col("stop_page")), *SEQ, "page_no")
+        good.filter(F.col("page_no") < F.col("stop_page"))
         .groupBy(*SEQ, "page_no")
         .agg(
             F.min_by(F.struct("fetch_id", "url", "html"), _earliest()).alias("kept"),
             F.first("stop_page").alias("stop_page"),
+            F.first("stop_error").alias("stop_error"),
         )
-        .join(stops.select(*SEQ, "stop_error"), SEQ)
         .select(*SEQ, "page_no", "kept.fetch_id", "kept.url", "kept.html", "stop_page", "stop_error")
     )
 
@@ -159,10 +175,14 @@ def page_urls(sites: DataFrame, listing: DataFrame | None = None, first: int = 1
 
 
 def latest_fetches(product: DataFrame) -> DataFrame:
-    """Per (run, url): the latest good fetch, else the latest failed one, and the number of attempts."""
+    """Per (run, url): the latest good fetch, else the latest failed one, and the number of attempts.
+
+    One grouped ``max_by`` with map-side partial aggregation: a URL fetched
+    very many times is reduced inside each task before the shuffle.
+    """
     rank = F.struct(F.col("html").isNotNull(), F.col("fetched_at"), F.col("fetch_id"))
     best = F.max_by(F.struct("fetch_id", "status", "html", "error"), rank)
-    return by_key(product, "run_id", "url").groupBy("run_id", "url").agg(best.alias("best"), F.count(F.lit(1)).alias("attempts")).select(
+    return product.groupBy("run_id", "url").agg(best.alias("best"), F.count(F.lit(1)).alias("attempts")).select(
         "run_id", "url", "best.fetch_id", "best.status", "best.html",
         F.when(F.col("best.html").isNull(), F.col("best.error")).alias("error"),
         F.col("attempts").cast("bigint").alias("attempts"),
@@ -181,13 +201,18 @@ def latest_good_fetches(product: DataFrame) -> DataFrame:
 
 
 def scrape_marked(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every kept link with its ten fields and ``reasons`` (``['fetch']`` when it has no good fetch)."""
+    """Every kept link with its ten fields and ``reasons`` (``['fetch']`` when it has no good fetch).
+
+    Each distinct product page is extracted once, however many tiles link to
+    it; the narrow records are then joined back to the links, an ordinary join
+    that adaptive execution can split when one page is linked very often.
+    """
     links = listing_links(runs, listing, sites).select(*SEQ, "page_no", "pos", "url")
-    winners = latest_good_fetch_ids(product)
-    bodies = by_key(product.filter(F.col("html").isNotNull()).select("fetch_id", "html"), "fetch_id")
-    linked = by_key(links.join(winners, ["run_id", "url"], "left"), "fetch_id")
-    joined = linked.join(bodies, "fetch_id", "left")
-    return records_and_reasons(joined, keep=SCRAPE_KEYS)
+    linked = links.join(latest_good_fetch_ids(product), ["run_id", "url"], "left")
+    extracted = records_and_reasons(bodies_by_fetch(product, linked), keep=["fetch_id"])
+    joined = linked.join(extracted, "fetch_id", "left")
+    reasons = F.coalesce(F.col("reasons"), F.array(F.lit("fetch")))
+    return joined.select(*SCRAPE_KEYS, *RECORD_FIELDS, reasons.alias("reasons"))
 
 
 def latest_good_fetch_ids(product: DataFrame) -> DataFrame:
