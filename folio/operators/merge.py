@@ -109,7 +109,7 @@ def upsert_counts(books: DataFrame, batches: DataFrame, by: str = "run_id") -> D
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) for the merges
+# Expected SQL (DuckDB dialect, tables registered as views) for the merges
 # above, applied to one run's conformed batch with that run's start as ``now``.
 
 

@@ -50,7 +50,7 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) that states what
+# Expected SQL (DuckDB dialect, tables registered as views) that states what
 # each query above returns; the tests compare the queries with it.
 
 BOOKS_SCAN_SQL = """

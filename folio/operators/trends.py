@@ -34,7 +34,7 @@ def category_price_trend(batches: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) for the trend above.
+# Expected SQL (DuckDB dialect, tables registered as views) for the trend above.
 CATEGORY_PRICE_TREND_SQL = """
 WITH per_category AS (
     SELECT run_id, category, count(*) AS rows, count(DISTINCT upc) AS products,

@@ -141,7 +141,7 @@ def as_books(conformed: DataFrame, now: Column) -> DataFrame:
     return conformed.select(*RECORD_FIELDS, now.alias("created"), now.alias("updated")).select(*BOOKS_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) for the checks above.
+# Expected SQL (DuckDB dialect, tables registered as views) for the checks above.
 
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _PLAIN = "regexp_full_match(" + _TRIM + ", '[+-]?[0-9]+(\\.[0-9]+)?')"

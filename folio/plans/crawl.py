@@ -295,7 +295,7 @@ def fetch_error_summary(listing: DataFrame, product: DataFrame) -> DataFrame:
                       F.col("fetches").cast("bigint").alias("fetches"), F.col("with_body").cast("bigint").alias("with_body"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) for the crawl jobs.
+# Expected SQL (DuckDB dialect, tables registered as views) for the crawl jobs.
 # The stop page is found by brute force: the smallest page number from 1 up to
 # one past the last good page that has no good fetch.
 

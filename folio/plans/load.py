@@ -174,7 +174,7 @@ def checkpoint_batch(spark: SparkSession, batch: DataFrame, path: str) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) for the replay, in
+# Expected SQL (DuckDB dialect, tables registered as views) for the replay, in
 # closed form: after a run, each code holds the row of the last accepted run
 # that staged it (rows already in books otherwise), and a code that books did
 # not hold gets the start of the first accepted run that staged it.
@@ -185,8 +185,8 @@ def _replay_ctes() -> str:
 
     return f"""
 conformed AS ({CONFORMED_BATCH_SQL}),
-verdicts AS ({BATCH_REJECTIONS_SQL}),
-accepted AS (SELECT c.* FROM conformed c JOIN verdicts v ON v.run_id = c.run_id WHERE NOT v.rejected),
+decisions AS ({BATCH_REJECTIONS_SQL}),
+accepted AS (SELECT c.* FROM conformed c JOIN decisions v ON v.run_id = c.run_id WHERE NOT v.rejected),
 runs_list AS (SELECT DISTINCT run_id AS r FROM book_batches),
 upto AS (SELECT rl.r, a.* FROM runs_list rl JOIN accepted a ON a.run_id <= rl.r),
 last_rows AS (

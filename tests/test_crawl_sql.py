@@ -1,4 +1,4 @@
-"""The crawl jobs compared with their reference SQL on the small and the odd tables."""
+"""The crawl jobs compared with their expected SQL on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_crawl_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_crawl_job_matches_expected_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)

@@ -1,4 +1,4 @@
-"""Report, batch checks and merges compared with their reference SQL, plus merge properties."""
+"""Report, batch checks and merges compared with their expected SQL, plus merge properties."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ from conftest import assert_same_rows, duck
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
@@ -45,7 +45,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
                                      (jobs.stock_report, report.STOCK_REPORT_SQL),
                                      (jobs.upsert_counts, merge.UPSERT_COUNTS_SQL)],
                          ids=lambda v: getattr(v, "__name__", "sql"))
-def test_odd_tables_match_reference_sql(spark, odd, job, sql):
+def test_odd_tables_match_expected_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
 
 
@@ -149,7 +149,7 @@ def test_report_is_kept_unless_refreshed(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_category_price_trend_matches_reference_sql(spark, request, folder):
+def test_category_price_trend_matches_expected_sql(spark, request, folder):
     from folio.operators.trends import CATEGORY_PRICE_TREND_SQL
 
     root = request.getfixturevalue(folder)
