@@ -205,3 +205,18 @@ def test_crawl_prefix_rules(spark):
     report = {(r["run_id"], r["site_id"]): (r["pages_kept"], r["stop_page"], r["truncated"], r["fetches"])
               for r in crawl.crawl_stop_report(runs, listing).collect()}
     assert report == {(1, 1): (2, 3, True, 5), (2, 1): (2, 3, False, 3), (1, 2): (0, 1, False, 1)}
+
+
+def test_stale_books_matches_brute_force(spark):
+    from conftest import data_root
+
+    root = f"{data_root()}/sf0.1"
+    mentioned = {r["upc"] for r in pq.read_table(f"{root}/book_batches.parquet", columns=["upc"]).to_pylist()}
+    for r in pq.read_table(f"{root}/product_pages.parquet", columns=["html"]).to_pylist():
+        fields, reasons = py_record(r["html"])
+        if not reasons:
+            mentioned.add(fields["upc"])
+    books = pq.read_table(f"{root}/books.parquet", columns=["upc"]).to_pylist()
+    expected = sorted(b["upc"] for b in books if b["upc"] not in mentioned)
+    got = sorted(r["upc"] for r in jobs.stale_books(spark, root).collect())
+    assert got == expected
