@@ -337,8 +337,25 @@ def refresh_catalog(spark: SparkSession, root: str, run: int = DEFAULT_CRAWL_RUN
 
 def refresh_restart(spark: SparkSession, root: str, run: int = DEFAULT_RESTART_RUN,
                     warehouse: Warehouse | None = None) -> DataFrame:
-    """Resume a run whose earlier attempt stopped; the result equals one uninterrupted run."""
-    return refresh_catalog(spark, root, run, warehouse)
+    """Resume a run whose earlier attempt stopped; the result equals one uninterrupted run.
+
+    The stopped attempt is recognised from the run table (started, never
+    finished) and from the warehouse's attempt folders: its recorded base
+    version is merged into again and its completely saved batch is reused.
+    """
+    import logging
+
+    from folio.plans import refresh
+
+    wh = warehouse or _warehouse(spark, root, "refresh_restart")
+    runs, listing, product, sites = _crawl_inputs(spark, root)
+    stopped = refresh.run_was_stopped(runs, run)
+    prior = refresh.stopped_attempt(wh, run)
+    logging.getLogger(__name__).info(
+        "run %s: %s in the run table; %s", run, "stopped" if stopped else "not marked stopped",
+        f"resuming attempt {prior.path}" if prior else "no saved attempt, starting from the current books",
+    )
+    return refresh.refresh_catalog(wh, runs, sites, listing, product, run, _now(spark, root, run)).books
 
 
 # -- approximate answers ------------------------------------------------------------

@@ -111,6 +111,12 @@ def save_extraction(runs: DataFrame, listing: DataFrame, product: DataFrame, sit
     as_batch(marked.filter(F.col("outcome") == "records")).write.mode("overwrite").parquet(attempt.batch)
 
 
+def run_was_stopped(runs: DataFrame, run_id: int) -> bool:
+    """True when the run table shows the run started but never finished (``running``, no ``finished_at``)."""
+    row = runs.filter(F.col("run_id") == F.lit(run_id)).select("finished_at", "status").take(1)
+    return bool(row) and (row[0]["finished_at"] is None or row[0]["status"] == "running")
+
+
 @dataclass
 class RefreshResult:
     books: DataFrame

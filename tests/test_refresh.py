@@ -83,3 +83,8 @@ def test_inserted_rows_get_the_run_start(spark, sf001):
     new = books.join(known, "upc", "left_anti")
     assert new.count() > 0
     assert new.filter((F.col("created") != F.lit(started)) | (F.col("updated") != F.lit(started))).count() == 0
+
+
+def test_run_table_marks_the_stopped_run(spark, sf001):
+    runs = spark.read.parquet(f"{sf001}/crawl_runs.parquet")
+    assert refresh.run_was_stopped(runs, 16) and not refresh.run_was_stopped(runs, 14)
