@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def page_parts(spark: SparkSession) -> int:
+def page_partition_count(spark: SparkSession) -> int:
     """Partition count for shuffles that carry page bodies.
 
     Page work is CPU-bound per byte, so these shuffles keep a fixed count (the
@@ -26,8 +26,8 @@ def page_parts(spark: SparkSession) -> int:
 
 
 def by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition page rows on ``keys`` into :func:`page_parts` parts, for the join or aggregate that follows."""
-    return df.repartition(page_parts(df.sparkSession), *keys)
+    """Hash-partition page rows on ``keys`` into :func:`page_partition_count` parts, for the join or aggregate that follows."""
+    return df.repartition(page_partition_count(df.sparkSession), *keys)
 
 
 def spread(df: DataFrame) -> DataFrame:
