@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from folio.llm.rows import documents, joined_bytes, total_bytes, utf8
 from folio.llm.suffix_array import common_prefixes, suffix_order, words_at
-from folio.session import fresh_dir
 
 GRAM = 16
 RUNS = "shard int, first binary, last binary"
@@ -165,7 +164,7 @@ def _local(bits: int, width: int, buckets: int):
         ends = np.flatnonzero(fresh & np.append((breaks | ~fresh)[1:], True)) + 1
         run = np.searchsorted(shard.start, starts, side="right") - 1
         bucket = (shard.anchor[run] >> np.uint64(32)).astype(np.int64) % buckets
-        rows = [{"shard": number, "first": first.tobytes(), "last": last.tobytes()}] if len(first) else []
+        rows = [{"shard": number, "bucket": -1 - number, "first": first.tobytes(), "last": last.tobytes()}] if len(first) else []
         by_bucket = np.argsort(bucket, kind="stable")
         for part in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1) if len(by_bucket) else []:
             lengths = ends[part] - starts[part] + width - 1
@@ -201,6 +200,8 @@ def _equal_strings(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np
 
 def _merge_strings(width: int):
     def merge(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:  # what a shard has found by itself
+            return table.select(["shard", "first", "last"])
         column = lambda name: np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[name]])
         text, _ = joined_bytes(table["text"])
         docs, starts, counts = column("docs"), column("starts"), column("counts")
@@ -273,17 +274,14 @@ def remove_repeats(docs: DataFrame, width: int = 50, shard_bytes: int = 4 << 20)
         texts.groupBy("shard").applyInArrow(_publish(bits, width), "bucket int, shard int, anchors binary")
         .groupBy("bucket").applyInArrow(_merge_anchors, "shard int, bucket int, held binary")
     )
-    path = fresh_dir(docs.sparkSession, "repeats")
-    (
+    # One plan for all steps, in which the shuffled texts are read three times.
+    repeated = (
         texts.groupBy("shard").cogroup(held.groupBy("shard"))
         .applyInArrow(_local(bits, width, 1 << bits), f"{RUNS}, bucket int, docs binary, starts binary, counts binary, text binary")
-        .write.parquet(path)
+        .groupBy("bucket").applyInArrow(_merge_strings(width), RUNS)
     )
-    found = docs.sparkSession.read.parquet(path)
-    local = found.where("bucket IS NULL").select("shard", "first", "last")
-    across = found.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_merge_strings(width), RUNS)
     return (
-        texts.groupBy("shard").cogroup(local.unionByName(across).groupBy("shard"))
+        texts.groupBy("shard").cogroup(repeated.groupBy("shard"))
         .applyInArrow(_remove(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
