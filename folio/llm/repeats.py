@@ -163,7 +163,7 @@ def _local(bits: int, width: int, buckets: int):
         starts = np.flatnonzero(fresh & (breaks | ~np.concatenate([[False], fresh[:-1]])))
         ends = np.flatnonzero(fresh & np.append((breaks | ~fresh)[1:], True)) + 1
         run = np.searchsorted(shard.start, starts, side="right") - 1
-        bucket = (shard.anchor[run] >> np.uint64(32)).astype(np.int64) % buckets
+        bucket = (shard.anchor[run] % np.uint64(buckets)).astype(np.int64)
         rows = [{"shard": number, "bucket": -1 - number, "first": first.tobytes(), "last": last.tobytes()}] if len(first) else []
         by_bucket = np.argsort(bucket, kind="stable")
         for part in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1) if len(by_bucket) else []:
@@ -277,7 +277,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, shard_bytes: int = 4 << 20)
     # One plan for all steps, in which the shuffled texts are read three times.
     repeated = (
         texts.groupBy("shard").cogroup(held.groupBy("shard"))
-        .applyInArrow(_local(bits, width, 1 << bits), f"{RUNS}, bucket int, docs binary, starts binary, counts binary, text binary")
+        .applyInArrow(_local(bits, width, 2 * shards), f"{RUNS}, bucket int, docs binary, starts binary, counts binary, text binary")
         .groupBy("bucket").applyInArrow(_merge_strings(width), RUNS)
     )
     return (
