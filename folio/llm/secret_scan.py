@@ -144,7 +144,7 @@ def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> Dat
     """
     found = scan_history(docs, ledger, rules, key="doc_id").where(F.size("found") > 0).select("digest", "found").dropDuplicates(["digest"])
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    whole = F.col("text")
+    whole = F.col("doc.text")
 
     def cut(state, span):
         gap = F.concat(state["text"], whole.substr(state["at"] + 1, span["start"] - state["at"]), F.lit("["), span["rule"], F.lit("]"))
@@ -153,8 +153,10 @@ def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> Dat
         )
 
     rest = lambda state: F.concat(state["text"], whole.substr(state["at"] + 1, F.length(whole)))
-    clean = docs.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))).join(found, "digest", "left")
-    clean = clean.withColumn("text", F.when(F.col("found").isNotNull(), F.aggregate("found", start, cut, rest)).otherwise(whole))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("found").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return clean.select(*docs.columns)
+    text = F.when(F.col("found").isNotNull(), F.aggregate("found", start, cut, rest)).otherwise(whole)
+    # The documents' own columns stay in a struct, as their names may clash with others here.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+    rows = rows.join(found, "digest", "left").select("doc", text.alias("clean"), F.col("found").isNotNull().alias("changed"))
+    new = {"text": F.col("clean"), "n_chars": F.when(F.col("changed"), F.length("clean").cast("long")).otherwise(F.col("doc.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return rows.select(*(new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns))
