@@ -304,7 +304,7 @@ def scrape_products(spark: SparkSession, root: str, run: int | None = None) -> D
     marked = crawl.scrape_marked(runs, listing, product, sites)
     folder = fresh_dir(spark, "scrape_products")
     crawl.save_marked(marked, folder)
-    saved = spark.read.parquet(folder).filter(F.col("outcome") == "records")
+    saved = crawl.read_marked(spark, folder, marked.schema).filter(F.col("outcome") == "records")
     return saved.select(*[F.col(f.name).cast(f.dataType) for f in marked.schema.fields if f.name != "reasons"])
 
 
@@ -340,8 +340,8 @@ def refresh_restart(spark: SparkSession, root: str, run: int = DEFAULT_RESTART_R
     """Resume a run whose earlier attempt stopped; the result equals one uninterrupted run.
 
     The stopped attempt is recognised from the run table (started, never
-    finished) and from the warehouse's attempt folders: its recorded base
-    version is merged into again and its completely saved batch is reused.
+    finished) and from the warehouse's attempt folders, where its batch is reused
+    if it was saved completely.
     """
     import logging
 
@@ -405,18 +405,19 @@ def adhoc_query(spark: SparkSession, root: str, sql: str = ADHOC_SQL, args: dict
 
 
 def run_sql_file(spark: SparkSession, root: str) -> DataFrame:
-    """Run the saved report file, which stores the report only when absent; returns the stored table."""
-    import os
+    """Run the packaged SQL file that saves each category's stock as a table; returns what it saved."""
     import uuid
+    from importlib.resources import files
 
     from folio.plans import sql as sql_plan
 
     _books(spark, root).createOrReplaceTempView("books")
-    database = f"folio_reports_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_dir(spark, 'run_sql_file')}'")
-    script = os.path.join(os.path.dirname(sql_plan.__file__), "stock_report.sql")
-    sql_plan.run_sql_file(spark, f"file://{script}", {"results": f"{database}.results", "books": "books"})
-    return spark.table(f"{database}.results")
+    database = f"folio_sql_{uuid.uuid4().hex[:12]}"
+    folder = fresh_dir(spark, "run_sql_file")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    statement = files("folio.plans").joinpath("category_stock.sql").read_text(encoding="utf-8")
+    sql_plan.run_statement(spark, statement, {"target": f"{database}.category_stock", "books": "books"})
+    return spark.table(f"{database}.category_stock")
 
 
 def map_batches(spark: SparkSession, root: str, parts: int = 8) -> DataFrame:
@@ -470,7 +471,7 @@ def _page_stream(spark: SparkSession, root: str):
     from folio.schema import PAGE_SCHEMA
     from folio.streaming import pages as streams
 
-    return streams.read_stream(spark, root, PAGE_SCHEMA, "product_pages.parquet")
+    return streams.read_stream(spark, root, PAGE_SCHEMA, "product_pages")
 
 
 def stream_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -510,7 +511,7 @@ def stream_stock_report(spark: SparkSession, root: str) -> DataFrame:
     from folio.streaming import pages as streams
 
     wh = _warehouse(spark, root, "stream_stock_report")
-    stream = streams.read_stream(spark, root, BATCH_SCHEMA, "book_batches.parquet")
+    stream = streams.read_stream(spark, root, BATCH_SCHEMA, "book_batches")
     streams.stream_stock_report(stream, wh, _all_started(spark, root), f"{wh.root}/_checkpoint")
     return spark.table(wh.qualified("results"))
 

@@ -68,9 +68,6 @@ SELECT CAST(count(*) AS BIGINT) AS qnt_books, max(created) AS stock_date
 FROM books WHERE stock <= 2
 """
 
-STOCK_REPORT_SQL = """
-WITH q1 AS (SELECT rate, avg(CAST(price AS DOUBLE)) AS avg_price FROM books GROUP BY rate),
-     q2 AS (SELECT CAST(count(*) AS BIGINT) AS qnt_books, max(created) AS stock_date
-            FROM books WHERE stock <= 2)
-SELECT rate, avg_price, qnt_books, stock_date FROM q1, q2
-"""
+STOCK_REPORT_SQL = f"SELECT * FROM ({AVG_PRICE_BY_RATE_SQL}) CROSS JOIN ({LOW_STOCK_SUMMARY_SQL})"
+
+CATEGORY_STOCK_SQL = "SELECT category, count(*) AS books, sum(stock) AS copies, max(reviews) AS most_reviews FROM books GROUP BY category"

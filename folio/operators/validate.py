@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from folio.functions.values import is_plain_decimal, money_value, too_long
 from folio.schema import BOOKS_COLUMNS, MONEY_COLUMNS, RECORD_FIELDS, TEXT_LIMITS
+from folio.session import fresh_dir
 
 
 class BatchRejected(ValueError):
-    """Raised when a batch breaks the books table's rules; carries the violation counts."""
+    """Raised when a batch breaks the books table's rules.
 
-    def __init__(self, message: str, counts: dict | None = None, examples: list | None = None):
-        super().__init__(message)
-        self.counts = counts or {}
-        self.examples = examples or []
+    ``counts`` has the number of violations of each kind and ``violations`` the path
+    of a Parquet table with all of them: upc, rows and bad (the rules broken).
+    """
+
+    def __init__(self, message: str, counts: dict, violations: str):
+        super().__init__(f"{message}; all violations are in {violations}")
+        self.counts = counts
+        self.violations = violations
 
 
 def bad_money(col_name: str) -> Column:
@@ -92,48 +97,34 @@ def batch_rejections(batch: DataFrame, by: list[str] | None = None) -> DataFrame
     return counts.select(*by, *[F.col(c).cast("bigint").alias(c) for c in ["rows"] + kinds], rejected.alias("rejected"))
 
 
-def check_batch(batch: DataFrame, what: str = "batch", examples: int = 20) -> None:
-    """Validate a whole batch before any write; raise :class:`BatchRejected` naming the violations.
+def save_violations(batch: DataFrame) -> str:
+    """Write every null, repeated or otherwise bad key of a batch to a new table; returns its path."""
+    keys = key_violations(batch.withColumn("_batch", F.lit(0)), by=["_batch"]).select(
+        "upc", "rows", F.array(F.when(F.col("upc").isNull(), "null key").otherwise("repeated key")).alias("bad"))
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in violation_flags(batch)]))
+    values = batch.select("upc", F.lit(1).cast("bigint").alias("rows"), broken.alias("bad")).filter("upc IS NOT NULL AND size(bad) > 0")
+    path = fresh_dir(batch.sparkSession, "violations")
+    keys.unionByName(values).write.parquet(path)
+    return path
 
-    Only the four counts and a bounded list of offending keys reach the
-    driver, however large the batch is.
-    """
+
+def check_batch(batch: DataFrame, what: str = "batch") -> None:
+    """Validate a whole batch before any write; raise :class:`BatchRejected` with all violations if there are any."""
     row = batch_rejections(batch.withColumn("_batch", F.lit(0)), by=["_batch"]).first()
     if row is None or not row["rejected"]:
         return
     counts = {k: int(row[k]) for k in ["rows", "null_keys", "repeated_keys", "long_values", "bad_money"]}
-    dup = key_violations(batch.withColumn("_batch", F.lit(0)), by=["_batch"]).limit(examples).collect()
-    flags = violation_flags(batch)
-    bad = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]))
-    rows_bad = (
-        batch.select("upc", bad.alias("bad")).filter(F.size("bad") > 0).limit(examples).collect()
-    )
-    found = [f"key {r['upc']!r} on {r['rows']} rows" for r in dup]
-    found += [f"key {r['upc']!r} breaks {', '.join(r['bad'])}" for r in rows_bad]
-    message = (
+    raise BatchRejected(
         f"{what} rejected: {counts['null_keys']} null keys, {counts['repeated_keys']} repeated keys, "
         f"{counts['long_values']} rows with over-long text, {counts['bad_money']} rows with bad money "
-        f"out of {counts['rows']} rows; for example: " + "; ".join(found)
-    )
-    raise BatchRejected(message, counts, found)
+        f"out of {counts['rows']} rows", counts, save_violations(batch))
 
 
 def check_unique_keys(batch: DataFrame, what: str = "batch") -> None:
     """Fail when a key is null or repeated (the merge must find at most one row per key)."""
-    row = (
-        key_violations(batch.select("upc").withColumn("_batch", F.lit(0)), by=["_batch"])
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rows").alias("rows"))
-        .first()
-    )
-    if row is not None and row["n"]:
-        shown = key_violations(batch.select("upc").withColumn("_batch", F.lit(0)), by=["_batch"]).limit(20).collect()
-        names = ", ".join(f"{r['upc']!r} x{r['rows']}" for r in shown)
-        raise BatchRejected(f"{what} has {row['n']} null or repeated keys: {names}", {"keys": int(row["n"])})
-
-
-def record_columns(conformed: DataFrame) -> DataFrame:
-    """The ten record fields of a conformed batch, in table order."""
-    return conformed.select(*RECORD_FIELDS)
+    bad = key_violations(batch.select("upc").withColumn("_batch", F.lit(0)), by=["_batch"]).count()
+    if bad:
+        raise BatchRejected(f"{what} has {bad} null or repeated keys", {"keys": bad}, save_violations(batch))
 
 
 def as_books(conformed: DataFrame, now: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.functions.html import clean_html
 from folio.functions.product import first_anchor_href, listing_tiles
@@ -252,8 +253,9 @@ def save_marked(marked: DataFrame, path: str) -> None:
     marked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
-def read_marked(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_marked(spark, path: str, schema: T.StructType) -> DataFrame:
+    """What :func:`save_marked` wrote for rows of ``schema``; no rows if a crawl kept no links."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("outcome", T.StringType())])).parquet(path)
 
 
 def duplicate_links(runs: DataFrame, listing: DataFrame, sites: DataFrame) -> DataFrame:

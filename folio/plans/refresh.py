@@ -9,14 +9,14 @@ holding, in order of writing:
   extraction, with the fields that failed);
 * ``batch/``: the good records in the staged layout (complete once
   ``_SUCCESS`` is present);
-* ``done``: the books version the attempt published.
-
-A new attempt first looks for an earlier attempt of the same run without
-``done``. If there is one, it merges into that attempt's ``base`` (so nothing
-is merged twice) and reuses its saved batch when that was written completely;
-its staging table is never reused, and a books version it may have left
-half-written has no ``_SUCCESS`` and is never read. Books is published in one
-step, and the stored report is written only when absent.
+* ``done``: the books version that was published, or ``rejected``.
+
+Every attempt merges into the latest complete version of books, so loads made
+since an earlier attempt stopped are kept; merging a batch twice with the same load
+time changes nothing. If the newest attempt of the run is still open, its batch is
+reused when that was written completely. A run that succeeds or is rejected closes
+all of its attempts, so a later run extracts its pages again. Books is published in
+one step, and the stored report is written only when absent.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.report import stock_report
-from folio.operators.validate import check_batch
+from folio.operators.validate import BatchRejected, check_batch
 from folio.plans import crawl, load
 from folio.schema import BATCH_SCHEMA, BOOKS_SCHEMA
 from folio.sources.warehouse import Warehouse, _fs, is_complete, list_dir, path_exists
@@ -72,23 +72,31 @@ def attempts_dir(warehouse: Warehouse, run_id: int) -> str:
     return f"{warehouse.root}/_runs/run={run_id}"
 
 
-def stopped_attempt(warehouse: Warehouse, run_id: int) -> Attempt | None:
-    """The newest earlier attempt of the run that never published, if any."""
-    spark = warehouse.spark
-    root = attempts_dir(warehouse, run_id)
-    stopped = []
+def open_attempts(warehouse: Warehouse, run_id: int) -> list[str]:
+    """Folders of the run's attempts that neither published nor were rejected, oldest first."""
+    spark, root, found = warehouse.spark, attempts_dir(warehouse, run_id), []
     for name in list_dir(spark, root):
         path = f"{root}/{name}"
         if read_marker(spark, f"{path}/done") is None:
-            stamp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            fs, _ = _fs(spark, path)
-            stopped.append((fs.getFileStatus(stamp).getModificationTime(), path))
-    if not stopped:
+            fs, jpath = _fs(spark, path)
+            found.append((fs.getFileStatus(jpath).getModificationTime(), path))
+    return [path for _, path in sorted(found)]
+
+
+def stopped_attempt(warehouse: Warehouse, run_id: int) -> Attempt | None:
+    """The newest open attempt of the run, if any."""
+    found = open_attempts(warehouse, run_id)
+    if not found:
         return None
-    path = max(stopped)[1]
+    spark, path = warehouse.spark, found[-1]
     return Attempt(path, read_marker(spark, f"{path}/base"), is_complete(spark, f"{path}/batch"))
 
 
+def close_attempts(warehouse: Warehouse, run_id: int, outcome: str) -> None:
+    for path in open_attempts(warehouse, run_id):
+        write_marker(warehouse.spark, f"{path}/done", outcome)
+
+
 def extracted_batch(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame):
     """(batch, quarantine) for the kept links of the given fetch logs, the batch in the staged layout."""
     records, bad = crawl.scrape(runs, listing, product, sites)
@@ -106,8 +114,9 @@ def save_extraction(runs: DataFrame, listing: DataFrame, product: DataFrame, sit
     is then the staged layout of the good records, committed with ``_SUCCESS``.
     """
     spark = listing.sparkSession
-    crawl.save_marked(crawl.scrape_marked(runs, listing, product, sites), attempt.extracted)
-    marked = spark.read.parquet(attempt.extracted)
+    scraped = crawl.scrape_marked(runs, listing, product, sites)
+    crawl.save_marked(scraped, attempt.extracted)
+    marked = crawl.read_marked(spark, attempt.extracted, scraped.schema)
     as_batch(marked.filter(F.col("outcome") == "records")).write.mode("overwrite").parquet(attempt.batch)
 
 
@@ -138,7 +147,7 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
     warehouse.ensure_books()
     prior = stopped_attempt(warehouse, run_id)
     attempt = Attempt(f"{attempts_dir(warehouse, run_id)}/{uuid.uuid4().hex}", None, False)
-    attempt.base = prior.base if prior and prior.base else warehouse.latest_complete("books")
+    attempt.base = warehouse.latest_complete("books")
     write_marker(spark, f"{attempt.path}/base", attempt.base)
 
     if prior is not None and prior.batch_saved:
@@ -149,7 +158,11 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
         batch_path = attempt.batch
     batch = spark.read.schema(BATCH_SCHEMA).parquet(batch_path)
 
-    check_batch(batch, what=f"batch of run {run_id}")
+    try:
+        check_batch(batch, what=f"batch of run {run_id}")
+    except BatchRejected:
+        close_attempts(warehouse, run_id, "rejected")
+        raise
     name, staged_path = warehouse.staging_table(f"run{run_id}")
     try:
         load.staged_rows(batch, now).write.insertInto(name)
@@ -158,7 +171,7 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
                                     broadcast_limit=broadcast_limit, books=base_books)
     finally:
         warehouse.drop_staging(name)
-    write_marker(spark, f"{attempt.path}/done", version)
+    close_attempts(warehouse, run_id, version)
     books = warehouse.books()
     load.materialize(warehouse, "results", stock_report(books), refresh=refresh_report)
     return RefreshResult(books, version, attempt.path, prior is not None)

@@ -41,4 +41,8 @@ def single_statement(text: str) -> str:
 
 def run_sql_file(spark: SparkSession, path: str, args: dict | None = None) -> DataFrame:
     """Run a saved single-statement SQL file for its effect and return Spark's result of it."""
-    return spark.sql(single_statement(read_text(spark, path)), args=args or None)
+    return run_statement(spark, read_text(spark, path), args)
+
+
+def run_statement(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
+    return spark.sql(single_statement(text), args=args or None)

@@ -25,15 +25,14 @@ from folio.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, table: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder as a stream; ``name_glob`` picks the files of one table."""
+    """A Parquet folder as a stream, or one ``table`` of a folder of tables, be it a file or a folder of parts."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file, which a stream otherwise refuses.
+    return reader.parquet(f"{folder}/{table}.parque[t]" if table else folder)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -88,3 +88,33 @@ def test_inserted_rows_get_the_run_start(spark, sf001):
 def test_run_table_marks_the_stopped_run(spark, sf001):
     runs = spark.read.parquet(f"{sf001}/crawl_runs.parquet")
     assert refresh.run_was_stopped(runs, 16) and not refresh.run_was_stopped(runs, 14)
+
+
+def test_rerun_of_a_stopped_run_keeps_later_loads(spark, sf0001):
+    wh = _warehouse(spark, sf0001)
+    first = {row.upc for row in jobs.refresh_catalog(spark, sf0001, 14, warehouse=wh).collect()}
+    attempt = f"{refresh.attempts_dir(wh, 14)}/stopped"
+    refresh.write_marker(spark, f"{attempt}/base", wh.latest_complete("books"))
+    later = wh.books().limit(1).withColumn("upc", F.lit("loaded later"))
+    wh.publish("books", wh.books().unionByName(later))
+    again = {row.upc for row in jobs.refresh_catalog(spark, sf0001, 14, warehouse=wh).collect()}
+    assert again == first | {"loaded later"}
+    assert refresh.stopped_attempt(wh, 14) is None
+
+
+def test_all_violations_are_saved(spark, sf0001):
+    batch = spark.read.parquet(f"{sf0001}/book_batches.parquet").limit(1)
+    keys = spark.range(100).select(F.concat(F.lit("key"), "id").alias("upc"))
+    repeated = keys.unionByName(keys).crossJoin(batch.drop("upc")).select(*batch.columns)
+    with pytest.raises(validate.BatchRejected) as error:
+        validate.check_batch(repeated)
+    assert error.value.counts["repeated_keys"] == 100
+    assert spark.read.parquet(error.value.violations).filter("rows = 2").count() == 100
+
+
+def test_a_crawl_without_links_changes_nothing(spark, sf0001):
+    wh = _warehouse(spark, sf0001)
+    runs, sites, listing, product = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("crawl_runs", "sites", "catalog_pages", "product_pages"))
+    before = wh.ensure_books().count()
+    result = refresh.refresh_catalog(wh, runs, sites, listing.filter("page_no > 1"), product, 14, F.current_timestamp())
+    assert result.books.count() == before

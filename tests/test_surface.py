@@ -80,7 +80,7 @@ def test_sql_file_rules(spark, tmp_path):
 
 
 def test_saved_report_file_matches_report(spark, sf001):
-    assert_same_rows(jobs.run_sql_file(spark, sf001), duck(sf001), report.STOCK_REPORT_SQL)
+    assert_same_rows(jobs.run_sql_file(spark, sf001), duck(sf001), report.CATEGORY_STOCK_SQL)
 
 
 def test_adhoc_query_with_parameters(spark, sf001):
