@@ -49,9 +49,15 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return encoding.encode_ordinary(text) if len(cut) == 1 else [x for part in cut for x in encoding.encode_ordinary(part)]
 
 
+def _slices(batches, rows: int = 500):
+    """The batches in slices of few rows, as ids take ten times the memory of their text while Python holds them."""
+    return (batch.slice(begin, rows) for batch in batches for begin in range(0, len(batch), rows))
+
+
 def _lists(column: pa.Array) -> list[list[int]]:
     """The id lists of an Arrow column; a null list is empty."""
-    values, bounds = column.values.to_numpy().tolist(), column.offsets.to_numpy().tolist()
+    values, bounds = column.flatten().to_numpy().tolist(), column.offsets.to_numpy()
+    bounds = (bounds - bounds[0]).tolist()
     return [values[a:b] for a, b in itertools.pairwise(bounds)]
 
 
@@ -62,7 +68,7 @@ def _with_vocabulary(df: DataFrame, path: str, pattern: str, each, schema: str)
 
     def run(batches):
         encoding = _encoding(ranks.value, pattern)
-        for batch in batches:
+        for batch in _slices(batches):
             yield each(encoding, batch)
 
     return df.mapInArrow(run, schema)
@@ -95,7 +101,7 @@ def decode(tokens: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataF
 def _digests(batches):
     """Per document the number of ids and the SHA-256 of the ids, written in decimal and joined by commas, and of the text."""
     names: list[str] = []
-    for batch in batches:
+    for batch in _slices(batches):
         rows = _lists(batch["ids"])
         names.extend(map(str, range(len(names), 1 + max((max(ids) for ids in rows if ids), default=0))))
         joined = [",".join(map(names.__getitem__, ids)).encode() for ids in rows]
