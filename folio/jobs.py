@@ -18,7 +18,7 @@ from folio.functions import product as product_fn
 from folio.operators import merge, report, validate
 from folio.plans import crawl, extract, load
 from folio.schema import BOOKS_COLUMNS, RECORD_FIELDS
-from folio.session import fresh_dir
+from folio.session import fresh_dir, lasting_dir
 from folio.sources.tables import read_table, run_started_at, spread, table_path
 from folio.sources.warehouse import Warehouse
 
@@ -40,6 +40,12 @@ def _warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
     return Warehouse(spark, fresh_dir(spark, purpose), seeds={"books": table_path(root, "books")})
 
 
+def lasting_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    """The warehouse that all calls for one purpose share while the folder's books table stays the same."""
+    seed = table_path(root, "books")
+    return Warehouse(spark, lasting_dir(spark, purpose, seed), seeds={"books": seed})
+
+
 def _now(spark: SparkSession, root: str, run: int):
     return load.timestamp_literal(run_started_at(spark, root, run))
 
@@ -77,10 +83,13 @@ def low_stock_summary(spark: SparkSession, root: str, threshold: int = report.LO
     return report.low_stock_summary(_books(spark, root), threshold)
 
 
-def stock_report(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    """The report over books, stored as the ``results`` table unless one is stored already."""
-    wh = _warehouse(spark, root, "stock_report")
-    return load.materialize(wh, "results", report.stock_report(_books(spark, root)), refresh=refresh)
+def stock_report(spark: SparkSession, root: str, refresh: bool = False, warehouse: Warehouse | None = None) -> DataFrame:
+    """The report over books, stored as the ``results`` table unless an earlier call stored it.
+
+    With ``warehouse``, the report is over that warehouse's books and stored there.
+    """
+    wh = warehouse or lasting_warehouse(spark, root, "stock_report")
+    return load.materialize(wh, "results", report.stock_report(wh.books()), refresh=refresh)
 
 
 # -- batch checks -----------------------------------------------------------------
@@ -129,16 +138,19 @@ def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- loads through the warehouse --------------------------------------------------------
 
 
-def append_batch(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
+def append_batch(spark: SparkSession, root: str, run: int = DEFAULT_RUN, warehouse: Warehouse | None = None) -> DataFrame:
     """Check run ``run``'s batch and append it to a fresh staging table; returns the staging table."""
-    wh = _warehouse(spark, root, "append_batch")
+    wh = warehouse or _warehouse(spark, root, "append_batch")
     name, _ = load.append_batch(wh, _run_batch(spark, root, run), _now(spark, root, run), f"run{run}")
     return spark.table(name)
 
 
-def load_batch(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
-    """Validate run ``run``'s batch all or nothing and upsert it; returns the new books table."""
-    wh = _warehouse(spark, root, "load_batch")
+def load_batch(spark: SparkSession, root: str, run: int = DEFAULT_RUN, warehouse: Warehouse | None = None) -> DataFrame:
+    """Validate run ``run``'s batch all or nothing and upsert it; returns the new books table.
+
+    Loads into the same ``warehouse`` build on each other; without one, each call starts from the folder's books.
+    """
+    wh = warehouse or _warehouse(spark, root, "load_batch")
     return load.load_batch(wh, _run_batch(spark, root, run), _now(spark, root, run), f"run{run}").books
 
 
@@ -149,10 +161,10 @@ def _started(spark: SparkSession, root: str) -> dict[int, object]:
     return {int(r["run_id"]): r["started_at"] for r in rows}
 
 
-def replay_batches(spark: SparkSession, root: str) -> DataFrame:
+def replay_batches(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply every staged batch in run order, skipping rejected ones; returns books after the last run."""
-    wh = _warehouse(spark, root, "replay_batches")
-    by_run = f"{wh.root}/_batches_by_run"
+    wh = warehouse or _warehouse(spark, root, "replay_batches")
+    by_run = fresh_dir(spark, "batches-by-run")
     return load.replay_batches(wh, read_table(spark, root, "book_batches"), _started(spark, root), by_run).books
 
 
@@ -295,7 +307,7 @@ def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.fetch_error_summary(read_table(spark, root, "catalog_pages"), _product_pages(spark, root))
+    return crawl.fetch_error_summary(read_table(spark, root, "catalog_pages"), read_table(spark, root, "product_pages"))
 
 
 def scrape_products(spark: SparkSession, root: str, run: int | None = None) -> DataFrame:
@@ -347,7 +359,7 @@ def refresh_restart(spark: SparkSession, root: str, run: int = DEFAULT_RESTART_R
 
     from folio.plans import refresh
 
-    wh = warehouse or _warehouse(spark, root, "refresh_restart")
+    wh = warehouse or lasting_warehouse(spark, root, f"refresh_restart/run={run}")
     runs, listing, product, sites = _crawl_inputs(spark, root)
     stopped = refresh.run_was_stopped(runs, run)
     prior = refresh.stopped_attempt(wh, run)

@@ -24,12 +24,13 @@ from folio.operators.merge import upsert
 from folio.operators.report import stock_report
 from folio.operators.validate import BatchRejected, as_books, check_batch, conform
 from folio.schema import BOOKS_COLUMNS, BOOKS_DDL, BOOKS_SCHEMA, RECORD_FIELDS, REPORT_SCHEMA
-from folio.sources.warehouse import Warehouse, ddl_of, is_complete, total_bytes
+from folio.sources.warehouse import Warehouse, ddl_of, is_complete
 
 log = logging.getLogger(__name__)
 
-# Largest staged batch, in stored bytes, that the merge broadcasts instead of shuffling books.
-BROADCAST_BATCH_BYTES = 64 * 1024 * 1024
+# Most rows of a staged batch that the merge broadcasts instead of shuffling books. The length limits
+# of its text columns keep a row below 600 bytes in memory, so this is at most 60 MB.
+BROADCAST_BATCH_ROWS = 100_000
 
 
 def timestamp_literal(ts) -> Column:
@@ -75,27 +76,27 @@ class LoadResult:
     staged: str
 
 
-def merge_staged(warehouse: Warehouse, staged: DataFrame, staged_path: str, now: Column,
-                 touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_BYTES,
+def merge_staged(warehouse: Warehouse, staged: DataFrame, now: Column,
+                 touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_ROWS,
                  books: DataFrame | None = None) -> str:
     """Upsert staged rows into books (the current version unless given) and publish a new version.
 
-    The staged batch is broadcast when its stored size is at most
-    ``broadcast_limit`` bytes; otherwise both sides are shuffled on ``upc``.
+    The staged batch is broadcast when it has at most ``broadcast_limit`` rows;
+    otherwise both sides are shuffled on ``upc``.
     """
     books = warehouse.books() if books is None else books
-    small = broadcast_limit > 0 and total_bytes(warehouse.spark, staged_path) <= broadcast_limit
+    small = broadcast_limit > 0 and staged.count() <= broadcast_limit
     merged = upsert(books, staged.select(*RECORD_FIELDS), now, touch_updated=touch_updated, broadcast_batch=small)
     warehouse.publish("books", merged.select(*BOOKS_COLUMNS), BOOKS_DDL)
     return warehouse.latest_complete("books")
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, now: Column, run_tag: str,
-               touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_BYTES) -> LoadResult:
+               touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_ROWS) -> LoadResult:
     """Validate one batch all or nothing and upsert it into books by ``upc``."""
     name, path = append_batch(warehouse, batch, now, run_tag)
     try:
-        version = merge_staged(warehouse, warehouse.spark.table(name), path, now, touch_updated, broadcast_limit)
+        version = merge_staged(warehouse, warehouse.spark.table(name), now, touch_updated, broadcast_limit)
     finally:
         warehouse.drop_staging(name)
     return LoadResult(warehouse.books(), version, path)
@@ -111,7 +112,7 @@ class ReplayResult:
 def partition_by_run(spark: SparkSession, batches: DataFrame, path: str) -> DataFrame:
     """Copy the staged batches once, partitioned by run, so each run's load prunes to its own files."""
     if not is_complete(spark, path):
-        batches.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+        batches.write.mode("overwrite").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -136,7 +136,7 @@ class RefreshResult:
 
 def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, listing: DataFrame,
                     product: DataFrame, run_id: int, now: Column, refresh_report: bool = False,
-                    broadcast_limit: int = load.BROADCAST_BATCH_BYTES) -> RefreshResult:
+                    broadcast_limit: int = load.BROADCAST_BATCH_ROWS) -> RefreshResult:
     """Crawl, extract, validate and upsert run ``run_id``; returns the new books table.
 
     ``listing`` and ``product`` may hold other runs; only ``run_id``'s fetches
@@ -163,11 +163,11 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
     except BatchRejected:
         close_attempts(warehouse, run_id, "rejected")
         raise
-    name, staged_path = warehouse.staging_table(f"run{run_id}")
+    name, _ = warehouse.staging_table(f"run{run_id}")
     try:
         load.staged_rows(batch, now).write.insertInto(name)
         base_books = spark.read.schema(BOOKS_SCHEMA).parquet(attempt.base)
-        version = load.merge_staged(warehouse, spark.table(name), staged_path, now,
+        version = load.merge_staged(warehouse, spark.table(name), now,
                                     broadcast_limit=broadcast_limit, books=base_books)
     finally:
         warehouse.drop_staging(name)

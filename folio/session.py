@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """A folder under the checkpoint root that is the same in every call while the files of ``source`` are unchanged."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = [source]
+    if fs.exists(path):
+        state += [fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()]
+    return f"{checkpoint_root(spark)}/folio/{purpose}/{hashlib.sha256(repr(state).encode()).hexdigest()[:24]}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name under the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/folio/{purpose}/{uuid.uuid4().hex}"

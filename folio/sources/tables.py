@@ -30,16 +30,20 @@ def by_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(page_partition_count(df.sparkSession), *keys)
 
 
+# Tables of more scan splits than this are never shuffled just to spread them.
+SPREAD_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than the cluster has task slots.
+    """Spread the scan of a small page table over every core.
 
     Page tables are CPU-bound (each page is searched by several regular
     expressions); a table stored as a few large row groups would otherwise run
-    in a few tasks. Large tables already have more splits than slots and are
-    left unshuffled.
+    in a few tasks. A table of more than ``SPREAD_SPLITS`` splits is read in place
+    on a cluster of any size.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < min(slots, SPREAD_SPLITS):
         return df.repartition(slots)
     return df
 

@@ -6,11 +6,13 @@ version folder ``<root>/<table>/v<n>``; the write is complete only once Spark's
 committer has left ``_SUCCESS`` in it. The catalog entry is then pointed at that
 folder in one step (``ALTER TABLE ... SET LOCATION``). Readers therefore never see
 a half-written table, and after a lost session the newest complete version is
-found again by listing the folder; incomplete versions are ignored.
+found again by listing the folder; incomplete versions are ignored. Every warehouse
+has a database of its own and never changes a table that it did not create.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -19,7 +21,6 @@ from pyspark.sql import types as T
 
 from folio.schema import BOOKS_DDL, BOOKS_SCHEMA
 
-DATABASE = "analytics"
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -46,17 +47,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored below ``path``, used to decide whether a side may be broadcast."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 def write_exact(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; the folder is complete when ``_SUCCESS`` appears."""
     df.write.mode(mode).parquet(path)
 
 
+def _plain(path: str) -> str:
+    """A path without the ``file:`` that Spark puts before local ones."""
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
+
+
 def ddl_of(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -64,16 +64,18 @@ def ddl_of(schema: T.StructType) -> str:
 class Warehouse:
     """Versioned tables below ``root``, registered as ``<database>.<table>``.
 
+    Without ``database``, the name is derived from ``root``, so every session that
+    opens the folder finds its tables under the same name, and two warehouses never meet.
     ``seeds`` names, per table, an existing Parquet location that serves as the
     table's state before this warehouse wrote any version of its own; it is
     only ever read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DATABASE,
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
                  seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        self.database = database or f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         self.seeds = dict(seeds or {})
 
     # -- versions -----------------------------------------------------------------
@@ -129,15 +131,20 @@ class Warehouse:
         where = self.location(table)
         if where is None:
             return False
-        plain = where.replace("file:", "", 1).rstrip("/")
-        mine = [self.root.replace("file:", "", 1)]
+        plain = _plain(where)
+        mine = [_plain(self.root)]
         if table in self.seeds:
-            mine.append(self.seeds[table].replace("file:", "", 1).rstrip("/"))
+            mine.append(_plain(self.seeds[table]))
         return any(plain == m or plain.startswith(m + "/") for m in mine)
 
+    def refuse_foreign(self, table: str) -> None:
+        if self.registered(table) and not self.owns_entry(table):
+            raise RuntimeError(f"{self.qualified(table)} is stored outside {self.root}; it is left as it is")
+
     def register(self, table: str, path: str, ddl: str) -> None:
         """Point the catalog entry at ``path`` in one step, creating it if absent."""
         self.ensure_namespace()
+        self.refuse_foreign(table)
         name = self.qualified(table)
         if self.registered(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -147,6 +154,7 @@ class Warehouse:
 
     def publish(self, table: str, df: DataFrame, ddl: str | None = None) -> DataFrame:
         """Write ``df`` as the next version and switch the table to it once complete."""
+        self.refuse_foreign(table)
         path = self.next_version_path(table)
         write_exact(df, path, mode="errorifexists")
         if not is_complete(self.spark, path):
@@ -165,9 +173,17 @@ class Warehouse:
     # -- books ----------------------------------------------------------------------
 
     def ensure_books(self) -> DataFrame:
-        """Create the namespace and the books table if absent; an existing table is left untouched."""
+        """Create the namespace and the books table if absent; an existing table is left untouched.
+
+        A version that was completed but not switched to before a stop is taken up now.
+        """
         self.ensure_namespace()
-        if not self.owns_entry("books") and not self.reattach("books", BOOKS_DDL):
+        if self.registered("books") and not self.owns_entry("books"):
+            return self.spark.table(self.qualified("books"))
+        newest = self.latest_complete("books")
+        if newest and self.registered("books") and _plain(self.location("books")) == _plain(newest):
+            return self.spark.table(self.qualified("books"))
+        if not self.reattach("books", BOOKS_DDL):
             empty = self.spark.createDataFrame([], BOOKS_SCHEMA)
             self.publish("books", empty, BOOKS_DDL)
         return self.spark.table(self.qualified("books"))

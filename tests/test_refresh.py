@@ -39,7 +39,7 @@ def test_refresh_twice_gives_the_same_table(spark, sf001):
     first = _rows(jobs.refresh_catalog(spark, sf001, 14, warehouse=wh))
     again = _rows(jobs.refresh_catalog(spark, sf001, 14, warehouse=wh))
     assert first == again
-    assert spark.table("analytics.results").count() > 0
+    assert spark.table(wh.qualified("results")).count() > 0
 
 
 def test_rejected_run_leaves_books_unchanged(spark, sf001):
@@ -67,7 +67,7 @@ def test_restart_after_a_stop_equals_one_run(spark, sf001):
         spark.sparkContext._jsc.hadoopConfiguration()).delete(
         spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{half}/_SUCCESS"), False)
     # The session lost its catalog entry.
-    spark.sql("DROP TABLE IF EXISTS analytics.books")
+    spark.sql("DROP TABLE IF EXISTS " + wh.qualified("books"))
     resumed = refresh.refresh_catalog(Warehouse(spark, wh.root, seeds=wh.seeds), runs, sites, listing, product, 16,
                                       jobs._now(spark, sf001, 16))
     assert resumed.resumed
