@@ -168,26 +168,30 @@ def main_text(html: str | None, dull: frozenset[int]) -> str:
     return " ".join(kept)
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 8, least_importance: float = 0.2) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 8, least_importance: float = 0.2, host_parts: int = 64) -> DataFrame:
     """page_id, url and text: the main text of every page, empty if there is none.
 
     Branches seen on fewer than ``least_pages`` pages of their host are kept, as little
     is known about them. A null html is an empty page. Pages without a host, because
-    their url is null or no address, are taken as one site.
+    their url is null or no address, are taken as one site. Every host's pages are dealt
+    to ``host_parts`` parts, each with its own copy of the host's short list of
+    unimportant branches, so that a large host isn't one task's work.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("host"))
     dull = (
         branch_importance(rows.select("host", "html"))
         .where((F.col("n_pages") >= least_pages) & (F.col("importance") < least_importance))
         .groupBy("host").agg(F.collect_list("branch").alias("dull"))
+        .select("host", "dull", F.explode(F.sequence(F.lit(0), F.lit(host_parts - 1))).alias("part"))
     )
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(host_parts)).cast("int"))
 
     def extract(batches):
         for batch in batches:
             texts = [main_text(html, frozenset(keys or ())) for html, keys in zip(batch["html"].to_pylist(), batch["dull"].to_pylist())]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
-    return rows.join(dull, "host", "left").select("page_id", "url", "html", "dull").mapInArrow(extract, "page_id long, url string, text string")
+    return dealt.join(dull, ["host", "part"], "left").select("page_id", "url", "html", "dull").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_text_report(spark, root: str) -> DataFrame:
