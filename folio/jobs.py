@@ -176,6 +176,64 @@ def stock_report_by_run(spark: SparkSession, root: str) -> DataFrame:
     return load.reports_by_version(spark, result.versions)
 
 
+def catch_up_loads(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load every run that the lasting books table lacks, from staged batches or archived pages; returns the log of loads."""
+    from folio.plans.catch_up import catch_up
+
+    wh = warehouse or lasting_warehouse(spark, root, "catch_up_loads")
+    crawled = {row.run_id for row in read_table(spark, root, "catalog_pages").select("run_id").distinct().collect()}
+    return catch_up(wh, read_table(spark, root, "book_batches"), _all_started(spark, root), fresh_dir(spark, "batches-by-run"),
+                    crawled, lambda run: scrape_products(spark, root, run))
+
+
+def book_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each book passed through, with the runs that began and ended it."""
+    from folio.operators import history
+
+    return history.book_history(_books(spark, root), read_table(spark, root, "book_batches"))
+
+
+# How far the saved report lags behind the books loaded since.
+REPORT_LAG_SQL = """
+WITH low AS (SELECT count(*) AS books FROM IDENTIFIER(:books) WHERE stock <= 2),
+latest AS (SELECT rate, avg(CAST(price AS DOUBLE)) AS price, first(low.books) AS low FROM IDENTIFIER(:books), low GROUP BY rate)
+SELECT coalesce(saved.rate, latest.rate) AS rate, saved.avg_price AS saved_price, saved.qnt_books AS saved_low,
+       latest.price AS current_price, latest.low AS current_low
+FROM IDENTIFIER(:report) AS saved FULL JOIN latest ON saved.rate <=> latest.rate
+"""
+
+
+def warehouse_query(spark: SparkSession, root: str, sql: str = REPORT_LAG_SQL, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run SQL over the published books and the report saved after the first load.
+
+    The statement names the two tables as ``IDENTIFIER(:books)`` and ``IDENTIFIER(:report)``.
+    """
+    from folio.plans.catch_up import catch_up
+
+    wh = warehouse or lasting_warehouse(spark, root, "warehouse_query")
+
+    def save_report(run: int) -> None:
+        if not wh.latest_complete("report"):
+            load.materialize(wh, "report", report.stock_report(wh.books()))
+
+    catch_up(wh, read_table(spark, root, "book_batches"), _all_started(spark, root), fresh_dir(spark, "batches-by-run"), after_run=save_report)
+    wh.books()
+    load.materialize(wh, "report", report.stock_report(wh.books()))
+    return spark.sql(sql, args={name: wh.qualified(name) for name in ("books", "report")})
+
+
+def books_bucketed(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """Store books in buckets by code and load every staged batch into them; returns the stored table."""
+    from folio.sources.bucketed import BucketedBooks
+
+    stored = BucketedBooks(_warehouse(spark, root, "books_bucketed"), buckets)
+    stored.store(_books(spark, root))
+    by_run = load.partition_by_run(spark, read_table(spark, root, "book_batches"), fresh_dir(spark, "batches-by-run"))
+    for run, started_at in sorted(_started(spark, root).items()):
+        stored.load(by_run.where(F.col("run_id") == F.lit(run)), load.timestamp_literal(started_at), f"batch of run {run}")
+    return stored.table()
+
+
 def checkpoint_batch(spark: SparkSession, root: str) -> DataFrame:
     """Save the staged batches and read them back, as the hand-off between extraction and load."""
     path = fresh_dir(spark, "checkpoint_batch")
