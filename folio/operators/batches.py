@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 def map_batches(df: DataFrame, f: Callable[[pd.DataFrame], pd.DataFrame], schema, parts: int | None = None,
                 key: str | None = None) -> DataFrame:
-    """Split ``df`` into parts, apply ``f`` to each Arrow batch of each part and concatenate the results.
+    """Apply ``f`` to the parts of ``df`` and concatenate the results.
 
-    ``parts`` repartitions first (hashing on ``key`` when given, so rows with
-    one key meet in one part); each part runs in its own Python worker. ``f``
-    must return a frame matching ``schema``.
+    With ``key``, a part is all rows of one key value, so they must fit into a task's
+    memory. Without it, a part is a slice of rows as Arrow delivers them, and ``parts``
+    spreads the rows first. ``f`` must return a frame matching ``schema``.
     """
+    if key:
+        return df.groupBy(key).applyInPandas(f, schema)
     if parts:
-        df = df.repartition(parts, key) if key else df.repartition(parts)
+        df = df.repartition(parts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
