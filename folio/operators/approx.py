@@ -8,17 +8,15 @@ partial aggregation:
   the row count of the exact rank;
 * distinct counts use ``approx_count_distinct`` (HyperLogLog++), here with a
   1% relative standard deviation;
-* heavy categories use mergeable Misra-Gries summaries: each partition keeps
-  at most ``k`` counters, the summaries are summed by category in one shuffle,
-  and every estimate undercounts by at most ``rows / (k + 1)``;
+* heavy categories use ``approx_top_k`` (a frequent-items sketch), whose estimates
+  are off by at most 3.5 / ``counters`` of the rows, a sixth of a percent here;
 * the sampled report draws each books row independently (Bernoulli sampling).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from folio.operators.report import stock_report
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
-HEAVY_COUNTERS = 199
+HEAVY_COUNTERS = 2048
 
 
 def approx_price_quantiles(batches: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -47,44 +45,19 @@ def approx_distinct_products(batches: DataFrame, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def _misra_gries(k: int):
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        counts = counts.sort_values(ascending=False)
-        floor = counts.iloc[k]
-        return counts[counts > floor] - floor
-
-    def summarize(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Merging a summary with a batch's exact counts and pruning again keeps
-        # the summary mergeable: the undercount stays below rows seen / (k + 1).
-        counts = pd.Series(dtype="int64")
-        for part in parts:
-            counts = prune(counts.add(part["category"].value_counts(), fill_value=0))
-        if not counts.empty:
-            yield pd.DataFrame({"category": counts.index.astype(str), "est": counts.to_numpy().astype("int64")})
-
-    return summarize
-
-
 def approx_top_categories(batches: DataFrame, share: float = 0.05, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Categories holding at least ``share`` of all rows, with estimated row counts.
 
-    Each partition's exact category counts are cut to a Misra-Gries summary of
-    at most ``counters`` entries before the shuffle, so the shuffle is bounded by
-    partitions x counters whatever the number of categories. A category is
-    returned when its estimate reaches ``share - 1 / (counters + 1)`` of the
-    rows, which keeps every category at or above ``share`` and none far below.
+    A category is returned when its estimate comes within the sketch's error of
+    ``share``, which keeps every category at or above it and none far below.
     """
-    named = batches.select("category").filter(F.col("category").isNotNull())
-    summaries = named.mapInPandas(_misra_gries(counters), "category string, est long")
-    estimates = summaries.groupBy("category").agg(F.sum("est").alias("est_rows"))
-    total = batches.agg(F.count(F.lit(1)).alias("_rows"))
-    slack = 1.0 / (counters + 1)
+    least = max(share - 3.5 / counters, 1 / counters)
+    found = batches.agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(category, {math.ceil(1 / least)}, {counters})").alias("top")
+    )
     return (
-        estimates.crossJoin(F.broadcast(total))
-        .filter(F.col("est_rows") >= (F.lit(share) - F.lit(slack)) * F.col("_rows"))
-        .select("category", F.col("est_rows").cast("bigint").alias("est_rows"))
+        found.select("rows", F.inline("top")).filter(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * least))
+        .select(F.col("item").alias("category"), F.col("count").alias("est_rows"))
     )
 
 
