@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 # Entities for the pound sign that some sites write instead of the character.
 POUND_ENTITIES = r"&pound;|&#163;"
 
-# A tag name right after "<" or "</", and a single-quoted attribute value inside a tag.
+# A tag name right after "<" or "</", a tag up to its ">" (which may also stand in a quoted value), and the next
+# single-quoted attribute value with all before it; quotes inside double-quoted values are left alone.
 _TAG_NAME = r"^/?[A-Za-z][^\s/>]*"
-_SINGLE_QUOTED = r"(=\s*)'([^']*)'"
+_TAG = r"""^(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_SINGLE_QUOTED = r"""\G((?:[^"']++|"[^"]*+")*+)(?<==\s{0,9})'([^']*+)'"""
 
 # Comments, and script blocks in any letter case; an unclosed one runs to the end of the page.
 COMMENT_OR_SCRIPT = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script>|\z)"
@@ -35,13 +37,13 @@ def _normalize_tags(html: Column) -> Column:
     """Lower-case every tag name and double-quote single-quoted attribute values.
 
     The page is split at each ``<``; in every piece that starts with a tag
-    name, the name is lower-cased and quotes are rewritten up to the first
-    ``>``. The pieces are joined again with ``<``, so all other text is kept.
+    name, the name is lower-cased and quotes are rewritten up to the end of the
+    tag. The pieces are joined again with ``<``, so all other text is kept.
     """
 
     def fix(piece: Column, i: Column) -> Column:
         name = F.regexp_extract(piece, _TAG_NAME, 0)
-        head = F.regexp_extract(piece, r"^[^>]*", 0)
+        head = F.regexp_extract(piece, _TAG, 0)
         attrs = head.substr(F.length(name) + 1, F.lit(1 << 30))
         rest = piece.substr(F.length(head) + 1, F.lit(1 << 30))
         fixed = F.concat(F.lower(name), F.regexp_replace(attrs, _SINGLE_QUOTED, '$1"$2"'), rest)
@@ -56,7 +58,7 @@ def normalize_html(html: Column) -> Column:
     Idempotent. Pages that already have that form skip the split-and-join step.
     """
     decoded = decode_pound(html)
-    needs_tags = decoded.rlike(r"</?[A-Z]|<[^>]*=\s*'")
+    needs_tags = decoded.rlike(r"</?[A-Z]|=\s*'")
     return F.when(needs_tags, _normalize_tags(decoded)).otherwise(decoded)
 
 

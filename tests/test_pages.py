@@ -159,6 +159,18 @@ def test_markup_variants_are_normalized(spark):
     assert once.collect()[0]["h"] == py_normalize(odd)
 
 
+def test_only_single_quoted_values_change_quotes(spark):
+    # Made-up tags, each with the form it must take.
+    expected = {
+        """<A onclick="go(x='1')" title='a > b'>it's</A>""": """<a onclick="go(x='1')" title="a > b">it's</a>""",
+        """<P Class = 'x'  id='y'>a='b'</P>""": """<p Class = "x"  id="y">a='b'</p>""",
+        """<img alt='' src="a'b">&#163;5 &amp; 'c'""": """<img alt="" src="a'b">£5 &amp; 'c'""",
+        "1 < 2 > 0, don't <b>x='y'</b>": "1 < 2 > 0, don't <b>x='y'</b>",
+    }
+    rows = spark.createDataFrame([(h,) for h in expected], "html string")
+    assert dict(rows.select("html", html_fn.normalize_html(F.col("html"))).collect()) == expected
+
+
 def test_strip_matches_brute_force(spark, sf0001):
     rows = pq.read_table(f"{sf0001}/catalog_pages.parquet", columns=["fetch_id", "html"]).to_pylist()
     expected = {r["fetch_id"]: py_strip(r["html"]) for r in rows if r["html"] is not None}
