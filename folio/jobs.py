@@ -319,7 +319,7 @@ def _crawl_inputs(spark: SparkSession, root: str, run: int | None = None):
     if run is not None:
         listing = listing.filter(F.col("run_id") == F.lit(run))
         product = product.filter(F.col("run_id") == F.lit(run))
-    return runs, listing, product, read_table(spark, root, "sites")
+    return runs, spread(listing), spread(product), read_table(spark, root, "sites")
 
 
 def page_urls(spark: SparkSession, root: str, first: int = 1, last: int | None = None) -> DataFrame:
@@ -327,8 +327,7 @@ def page_urls(spark: SparkSession, root: str, first: int = 1, last: int | None =
 
 
 def crawl_listing(spark: SparkSession, root: str) -> DataFrame:
-    runs, listing, _, _ = _crawl_inputs(spark, root)
-    return crawl.crawl_listing(runs, listing)
+    return crawl.crawl_listing(read_table(spark, root, "crawl_runs"), read_table(spark, root, "catalog_pages"))
 
 
 def crawl_stop_report(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +342,7 @@ def listing_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 def tile_links(spark: SparkSession, root: str) -> DataFrame:
     listing = spread(read_table(spark, root, "catalog_pages"))
-    links = crawl.tile_links(crawl.tiles(listing, ["fetch_id", "run_id", "site_id", "page_no"]), read_table(spark, root, "sites"))
+    links = crawl.product_urls(crawl.tile_hrefs(listing, ["fetch_id", "run_id", "site_id", "page_no"]), read_table(spark, root, "sites"))
     return links.select("fetch_id", "run_id", "site_id", "page_no", "pos", "url")
 
 
@@ -559,7 +558,7 @@ def stream_latest_fetch(spark: SparkSession, root: str) -> DataFrame:
 
     folder = fresh_dir(spark, "stream_latest_fetch")
     streams.stream_latest_fetch(_page_stream(spark, root), f"{folder}/sink", f"{folder}/checkpoint")
-    return streams.latest_fetch_state(spark, f"{folder}/sink")
+    return streams.latest_fetch_state(spark, f"{folder}/sink", read_table(spark, root, "product_pages"))
 
 
 def _all_started(spark: SparkSession, root: str) -> dict[int, object]:

@@ -9,8 +9,10 @@ is an anti join and a grouped minimum, with no per-sequence window and no
 sequence ever gathered into one task.
 
 Choosing one fetch among repeats (earliest good listing fetch, latest good
-product fetch) is a grouped ``min_by``/``max_by``, which combines map-side, so
-a page or URL fetched very many times never lands whole in one task.
+product fetch) is a grouped ``min_by``/``max_by`` on narrow columns, which combines
+map-side, so a page or URL fetched very many times never lands whole in one task.
+Tiles, links and records are read from pages where they are scanned: only what was
+read is shuffled, never a page. Jobs that return page bodies join them in by ``fetch_id``.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from folio.functions.html import clean_html
 from folio.functions.product import first_anchor_href, listing_tiles
 from folio.plans.extract import records_and_reasons
 from folio.schema import RECORD_FIELDS
-from folio.sources.tables import by_key
 
 SEQ = ["run_id", "site_id"]
 SCRAPE_KEYS = ["run_id", "site_id", "page_no", "pos", "url"]
@@ -63,41 +64,27 @@ def stop_pages(runs: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def bodies_by_fetch(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``fetch_id, html`` of the wanted fetches.
-
-    ``fetch_id`` is unique, so both sides are hash-partitioned on it into a
-    fixed number of parts (no hot key can exist), which keeps the CPU-bound
-    page work that follows spread over every task.
-    """
-    ids = by_key(wanted.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct(), "fetch_id")
-    bodies = by_key(pages.filter(F.col("html").isNotNull()).select("fetch_id", "html"), "fetch_id")
-    return bodies.join(ids, "fetch_id", "left_semi")
-
-
-def kept_listing_pages(runs: DataFrame, listing: DataFrame) -> DataFrame:
-    """The pages read before each sequence's stop page, one row per page from its earliest good fetch.
-
-    The earliest good fetch is a grouped ``min_by``, combined map-side before
-    the shuffle, so a page fetched very many times is folded inside each task.
-    """
-    stops = stop_pages(runs, listing)
-    good = listing.filter(F.col("html").isNotNull()).join(stops.select(*SEQ, "stop_page", "stop_error"), SEQ)
+def kept_listing_fetches(runs: DataFrame, listing: DataFrame) -> DataFrame:
+    """The earliest good fetch of every page before its sequence's stop page, without the page itself."""
+    stops = stop_pages(runs, listing).select(*SEQ, "stop_page", "stop_error")
+    good = listing.filter(F.col("html").isNotNull()).select(*SEQ, "page_no", "fetched_at", "fetch_id")
     return (
-        good.filter(F.col("page_no") < F.col("stop_page"))
+        good.join(stops, SEQ).filter(F.col("page_no") < F.col("stop_page"))
         .groupBy(*SEQ, "page_no")
         .agg(
-            F.min_by(F.struct("fetch_id", "url", "html"), _earliest()).alias("kept"),
+            F.min_by("fetch_id", _earliest()).alias("fetch_id"),
             F.first("stop_page").alias("stop_page"),
             F.first("stop_error").alias("stop_error"),
         )
-        .select(*SEQ, "page_no", "kept.fetch_id", "kept.url", "kept.html", "stop_page", "stop_error")
     )
 
 
 def crawl_listing(runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Listing pages before the first failed page, with the page and error that stopped the crawl."""
-    return kept_listing_pages(runs, listing).select(*SEQ, "page_no", "url", "html", "stop_page", "stop_error")
+    kept = kept_listing_fetches(runs, listing)
+    return listing.select("fetch_id", "url", "html").join(kept, "fetch_id").select(
+        *SEQ, "page_no", "url", "html", "stop_page", "stop_error"
+    )
 
 
 def tiles(pages: DataFrame, keep: list[str]) -> DataFrame:
@@ -107,35 +94,37 @@ def tiles(pages: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def tile_links(tile_rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Product URL of each tile: the site's base URL followed by its first anchor's href, unchanged.
+def tile_hrefs(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per product tile of each page with html: its position and its first anchor's href, null if it has none."""
+    return tiles(pages, keep).select(*keep, "pos", first_anchor_href(F.col("tile")).alias("href"))
+
+
+def product_urls(hrefs: DataFrame, sites: DataFrame) -> DataFrame:
+    """The rows of ``hrefs`` with url, the site's base URL followed by the href, unchanged.
 
     A tile without an anchor, or whose first anchor has no href, fails the job
-    naming the fetch and position.
+    naming its page and position.
     """
-    href = first_anchor_href(F.col("tile"))
-    failure = F.raise_error(F.concat(F.lit("tile without a link: fetch "), F.col("fetch_id").cast("string"),
-                                     F.lit(" position "), F.col("pos").cast("string")))
-    return tile_rows.join(sites.select("site_id", "base_url"), "site_id").select(
-        *[c for c in tile_rows.columns if c not in ("tile", "site_id")],
-        "site_id",
-        F.when(href.isNull(), failure).otherwise(F.concat(F.col("base_url"), href)).alias("url"),
-    )
+    others = [c for c in hrefs.columns if c != "href"]
+    failure = F.raise_error(F.concat(F.lit("tile without a link: "), F.to_json(F.struct(*others))))
+    url = F.when(F.col("href").isNull(), failure).otherwise(F.concat("base_url", "href"))
+    return hrefs.join(sites.select("site_id", "base_url"), "site_id").select(*others, url.alias("url"))
 
 
 def listing_links(runs: DataFrame, listing: DataFrame, sites: DataFrame) -> DataFrame:
-    """Links of the kept listing prefix: (run, site, page, pos, fetch_id, url), not de-duplicated."""
-    kept = kept_listing_pages(runs, listing).select(*SEQ, "page_no", "fetch_id", "html")
-    return tile_links(tiles(kept, [*SEQ, "page_no", "fetch_id"]), sites)
+    """Links of the kept listing prefix: (run, site, page, fetch_id, pos, url), not de-duplicated."""
+    kept = kept_listing_fetches(runs, listing).select("fetch_id", *SEQ, "page_no")
+    return product_urls(tile_hrefs(listing, ["fetch_id"]).join(kept, "fetch_id"), sites)
 
 
 def crawl_stop_report(runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Per (run, site): pages and tiles kept, what stopped the crawl, and whether real content followed."""
     stops = stop_pages(runs, listing)
-    kept = kept_listing_pages(runs, listing)
-    tiles_kept = kept.groupBy(*SEQ).agg(
-        F.sum(F.size(listing_tiles(clean_html(F.col("html"))))).alias("tiles_kept")
+    counted = listing.filter(F.col("html").isNotNull()).select(
+        "fetch_id", F.size(listing_tiles(clean_html(F.col("html")))).alias("tiles")
     )
+    kept = kept_listing_fetches(runs, listing).select("fetch_id", *SEQ)
+    tiles_kept = counted.join(kept, "fetch_id").groupBy(*SEQ).agg(F.sum("tiles").alias("tiles_kept"))
     per_pair = listing.groupBy(*SEQ).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.max(F.when(F.col("html").isNotNull(), F.col("page_no"))).alias("last_good"),
@@ -178,57 +167,41 @@ def page_urls(sites: DataFrame, listing: DataFrame | None = None, first: int = 1
 def latest_fetches(product: DataFrame) -> DataFrame:
     """Per (run, url): the latest good fetch, else the latest failed one, and the number of attempts.
 
-    One grouped ``max_by`` with map-side partial aggregation: a URL fetched
-    very many times is reduced inside each task before the shuffle.
+    The fetch is chosen on narrow columns; its page is joined in by ``fetch_id``.
     """
-    rank = F.struct(F.col("html").isNotNull(), F.col("fetched_at"), F.col("fetch_id"))
-    best = F.max_by(F.struct("fetch_id", "status", "html", "error"), rank)
-    return product.groupBy("run_id", "url").agg(best.alias("best"), F.count(F.lit(1)).alias("attempts")).select(
-        "run_id", "url", "best.fetch_id", "best.status", "best.html",
-        F.when(F.col("best.html").isNull(), F.col("best.error")).alias("error"),
-        F.col("attempts").cast("bigint").alias("attempts"),
+    rank = F.struct(F.col("html").isNotNull().alias("good"), "fetched_at", "fetch_id")
+    chosen = (
+        product.select("run_id", "url", rank.alias("rank"))
+        .groupBy("run_id", "url").agg(F.max("rank").alias("best"), F.count(F.lit(1)).cast("bigint").alias("attempts"))
+        .select("run_id", "url", F.col("best.fetch_id").alias("fetch_id"), "attempts")
     )
+    return with_bodies(chosen, product)
 
 
-def latest_good_fetches(product: DataFrame) -> DataFrame:
-    """Per (run, url) with some good fetch: the latest of them by time, ties to the larger fetch id."""
-    rank = F.struct(F.col("fetched_at"), F.col("fetch_id"))
-    return (
-        product.filter(F.col("html").isNotNull())
-        .groupBy("run_id", "url")
-        .agg(F.max_by(F.struct("fetch_id", "html"), rank).alias("best"))
-        .select("run_id", "url", "best.fetch_id", "best.html")
-    )
+def with_bodies(chosen: DataFrame, product: DataFrame) -> DataFrame:
+    """Chosen fetches (run_id, url, fetch_id, attempts) with status, html and, where there is none, error."""
+    bodies = product.select("fetch_id", "status", "html", F.when(F.col("html").isNull(), F.col("error")).alias("error"))
+    return bodies.join(chosen, "fetch_id").select("run_id", "url", "fetch_id", "status", "html", "error", "attempts")
+
+
+def latest_records(marked: DataFrame, keys: list[str]) -> DataFrame:
+    """Of extracted fetches (with fetched_at and fetch_id), the fields and reasons of the latest for each of ``keys``."""
+    fields = F.struct(*RECORD_FIELDS, "reasons")
+    latest = marked.groupBy(*keys).agg(F.max_by(fields, F.struct("fetched_at", "fetch_id")).alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def scrape_marked(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame) -> DataFrame:
     """Every kept link with its ten fields and ``reasons`` (``['fetch']`` when it has no good fetch).
 
-    Each distinct product page is extracted once, however many tiles link to
-    it; the narrow records are then joined back to the links, an ordinary join
-    that adaptive execution can split when one page is linked very often.
+    Pages are extracted where they are scanned, each once however many tiles link
+    to it. The latest record of each URL is then joined to the links.
     """
     links = listing_links(runs, listing, sites).select(*SEQ, "page_no", "pos", "url")
-    linked = links.join(latest_good_fetch_ids(product), ["run_id", "url"], "left")
-    extracted = records_and_reasons(bodies_by_fetch(product, linked), keep=["fetch_id"])
-    joined = linked.join(extracted, "fetch_id", "left")
+    good = product.filter(F.col("html").isNotNull())
+    extracted = latest_records(records_and_reasons(good, keep=["run_id", "url", "fetched_at", "fetch_id"]), ["run_id", "url"])
     reasons = F.coalesce(F.col("reasons"), F.array(F.lit("fetch")))
-    return joined.select(*SCRAPE_KEYS, *RECORD_FIELDS, reasons.alias("reasons"))
-
-
-def latest_good_fetch_ids(product: DataFrame) -> DataFrame:
-    """Per (run, url) with some good fetch, the id of the latest one (ties to the larger id).
-
-    Chosen on narrow columns only; the page bodies are joined in afterwards by
-    ``fetch_id``, so page text crosses the network once.
-    """
-    rank = F.struct(F.col("fetched_at"), F.col("fetch_id"))
-    return (
-        product.filter(F.col("html").isNotNull())
-        .select("run_id", "url", "fetched_at", "fetch_id")
-        .groupBy("run_id", "url")
-        .agg(F.max_by("fetch_id", rank).alias("fetch_id"))
-    )
+    return links.join(extracted, ["run_id", "url"], "left").select(*SCRAPE_KEYS, *RECORD_FIELDS, reasons.alias("reasons"))
 
 
 def scrape(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame):
@@ -270,7 +243,7 @@ def duplicate_links(runs: DataFrame, listing: DataFrame, sites: DataFrame) -> Da
 
 def refetch_queue(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame) -> DataFrame:
     """Kept links with no good product fetch in their run, with attempts so far and the last error."""
-    links = listing_links(runs, listing, sites).select("run_id", "site_id", "url").distinct()
+    links = listing_links(runs, listing, sites).groupBy("run_id", "url").agg(F.min("site_id").alias("site_id"))
     rank = F.struct(F.col("fetched_at"), F.col("fetch_id"))
     stats = product.groupBy("run_id", "url").agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -14,22 +14,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def page_partition_count(spark: SparkSession) -> int:
-    """Partition count for shuffles that carry page bodies.
-
-    Page work is CPU-bound per byte, so these shuffles keep a fixed count (the
-    larger of the session's shuffle partitions and its task slots) instead of
-    letting adaptive execution merge small-in-bytes partitions into a few
-    long-running tasks.
-    """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition page rows on ``keys`` into :func:`page_partition_count` parts, for the join or aggregate that follows."""
-    return df.repartition(page_partition_count(df.sparkSession), *keys)
-
-
 # Tables of more scan splits than this are never shuffled just to spread them.
 SPREAD_SPLITS = 64
 

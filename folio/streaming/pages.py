@@ -77,16 +77,15 @@ def extracted_quarantine(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_latest_fetch(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Keep, in the stream's keyed state, the best fetch per (run, url) and write each update.
+    """Keep, in the stream's keyed state, which fetch is best per (run, url) and write each update.
 
-    The state store holds one aggregation buffer per key and survives restarts
-    through the checkpoint; fetches may arrive in any order, since the best
-    fetch is a maximum and the attempt count a sum.
+    The state store holds the fetch's id and time and the number of attempts, not the
+    page, and survives restarts through the checkpoint. Fetches may arrive in any order,
+    since the best fetch is a maximum and the attempt count a sum.
     """
-    rank = F.struct(F.col("html").isNotNull(), F.col("fetched_at"), F.col("fetch_id"))
-    state = stream.groupBy("run_id", "url").agg(
-        F.max_by(F.struct("fetch_id", "status", "html", "error"), rank).alias("best"),
-        F.count(F.lit(1)).alias("attempts"),
+    rank = F.struct(F.col("html").isNotNull().alias("good"), "fetched_at", "fetch_id")
+    state = stream.select("run_id", "url", rank.alias("rank")).groupBy("run_id", "url").agg(
+        F.max("rank").alias("best"), F.count(F.lit(1)).alias("attempts")
     )
 
     def write(updates: DataFrame, batch_id: int) -> None:
@@ -96,29 +95,36 @@ def stream_latest_fetch(stream: DataFrame, sink: str, checkpoint: str, available
     return _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
-def latest_fetch_state(spark: SparkSession, sink: str) -> DataFrame:
-    """The current state: per key, the update of the newest micro-batch."""
-    updates = spark.read.parquet(sink)
-    newest = updates.groupBy("run_id", "url").agg(
-        F.max_by(F.struct("best", "attempts"), F.col("batch_id")).alias("s")
-    )
-    return newest.select(
-        "run_id", "url", "s.best.fetch_id", "s.best.status", "s.best.html",
-        F.when(F.col("s.best.html").isNull(), F.col("s.best.error")).alias("error"),
-        F.col("s.attempts").cast("bigint").alias("attempts"),
+def latest_fetch_state(spark: SparkSession, sink: str, product: DataFrame) -> DataFrame:
+    """The current state, the update of the newest micro-batch per key, with page bodies from the fetch log ``product``."""
+    newest = spark.read.parquet(sink).groupBy("run_id", "url").agg(
+        F.max_by(F.struct("best.fetch_id", "attempts"), F.col("batch_id")).alias("s")
     )
+    return crawl.with_bodies(newest.select("run_id", "url", "s.*"), product)
 
 
 # -- loading as batches arrive ------------------------------------------------------------
 
 
-def _load_runs(warehouse: Warehouse, batch: DataFrame, started: dict[int, object]) -> None:
-    """Load each run found in a micro-batch, in run order; rejected runs are reported and skipped."""
-    run_ids = sorted(r["run_id"] for r in batch.select("run_id").distinct().collect())
-    for run_id in run_ids:
-        rows = batch.filter(F.col("run_id") == F.lit(run_id))
+def _keep_rows(rows: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Save a micro-batch's rows by run, replacing those of an earlier try, and return all rows saved so far."""
+    (rows.withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(store))
+    return rows.sparkSession.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(store)
+
+
+def _load_runs(warehouse: Warehouse, kept: DataFrame, batch_id: int, started: dict[int, object], as_batch=lambda rows: rows) -> None:
+    """Load the runs that a micro-batch brought rows of, each with all its rows so far, in run order.
+
+    Later runs are loaded again after them, so that late rows of an old run don't replace
+    newer values. Rejected runs are reported and skipped.
+    """
+    first = kept.filter(F.col("batch_id") == batch_id).agg(F.min("run_id")).first()[0]
+    runs = kept.filter(F.col("run_id") >= F.lit(first)).select("run_id").distinct().collect() if first is not None else []
+    for run_id in sorted(row["run_id"] for row in runs):
+        rows = as_batch(kept.filter(F.col("run_id") == F.lit(run_id)).drop("batch_id"))
         try:
-            load.load_batch(warehouse, rows, load.timestamp_literal(started[run_id]), f"run{run_id}")
+            load.load_batch(warehouse, rows.select(*BATCH_SCHEMA.fieldNames()), load.timestamp_literal(started[run_id]), f"run{run_id}")
         except BatchRejected as err:
             log.warning("streamed batch of run %s rejected: %s", run_id, err)
 
@@ -127,26 +133,32 @@ def stream_refresh(stream: DataFrame, warehouse: Warehouse, started: dict[int, o
                    available_now: bool = True):
     """Extract, validate and upsert product pages as they arrive.
 
-    Per micro-batch and run, each URL's latest good fetch gives its record;
-    the records of a run are then loaded all or nothing like a staged batch.
+    Each page is extracted once, when it arrives, and its record is kept beside the
+    checkpoint. The latest good fetch of each URL gives a run's records, which are loaded
+    all or nothing like a staged batch, whatever micro-batches they came in.
     """
+    def latest_good(marked: DataFrame) -> DataFrame:
+        latest = crawl.latest_records(marked, ["run_id", "site_id", "url"]).filter(F.size("reasons") == 0)
+        return latest.select(*[F.col(f.name).cast(f.dataType) for f in BATCH_SCHEMA.fields])
 
     def write(pages: DataFrame, batch_id: int) -> None:
-        latest = crawl.latest_good_fetches(pages.select(*PAGE_SCHEMA.fieldNames()))
-        keys = pages.select("run_id", "url", "site_id").distinct()
-        marked = records_and_reasons(latest.join(keys, ["run_id", "url"]), keep=["run_id", "site_id", "url"])
-        good = marked.filter(F.size("reasons") == 0).select(*[F.col(f.name).cast(f.dataType) for f in BATCH_SCHEMA.fields])
-        _load_runs(warehouse, good, started)
+        good = pages.select(*PAGE_SCHEMA.fieldNames()).filter(F.col("html").isNotNull())
+        marked = records_and_reasons(good, keep=["run_id", "site_id", "url", "fetched_at", "fetch_id"])
+        _load_runs(warehouse, _keep_rows(marked, batch_id, f"{checkpoint}-rows"), batch_id, started, latest_good)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def stream_stock_report(stream: DataFrame, warehouse: Warehouse, started: dict[int, object], checkpoint: str,
                         available_now: bool = True):
-    """Load staged batches as they stream in and store the refreshed stock report after each micro-batch."""
+    """Load staged batches as they stream in and store the refreshed stock report after each micro-batch.
+
+    A run that arrives in several micro-batches is checked and loaded with all its rows so far.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _load_runs(warehouse, batch.select(*BATCH_SCHEMA.fieldNames()), started)
+        kept = _keep_rows(batch.select(*BATCH_SCHEMA.fieldNames()), batch_id, f"{checkpoint}-rows")
+        _load_runs(warehouse, kept, batch_id, started)
         load.materialize(warehouse, "results", stock_report(warehouse.books()), refresh=True)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)

@@ -55,7 +55,7 @@ def test_stream_latest_fetch_equals_fetch_log_in_any_order(spark, sf0001, tmp_pa
             spark.read.parquet(part).write.parquet(f"{inbox}/f{i}")
             stream = streams.read_stream(spark, f"{inbox}/*", PAGE_SCHEMA, files_per_batch=1)
             streams.stream_latest_fetch(stream, sink, ckpt)
-        assert _sorted(streams.latest_fetch_state(spark, sink)) == expected
+        assert _sorted(streams.latest_fetch_state(spark, sink, spark.read.parquet(f"{sf0001}/product_pages.parquet"))) == expected
 
 
 def test_stream_stock_report_equals_report_after_replay(spark, sf0001):
