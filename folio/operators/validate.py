@@ -97,14 +97,19 @@ def batch_rejections(batch: DataFrame, by: list[str] | None = None) -> DataFrame
     return counts.select(*by, *[F.col(c).cast("bigint").alias(c) for c in ["rows"] + kinds], rejected.alias("rejected"))
 
 
-def save_violations(batch: DataFrame) -> str:
-    """Write every null, repeated or otherwise bad key of a batch to a new table; returns its path."""
-    keys = key_violations(batch.withColumn("_batch", F.lit(0)), by=["_batch"]).select(
-        "upc", "rows", F.array(F.when(F.col("upc").isNull(), "null key").otherwise("repeated key")).alias("bad"))
+def violations(batch: DataFrame, by: list[str]) -> DataFrame:
+    """Every null, repeated or otherwise bad key per batch, with its rows and the rules broken; no rows for good batches."""
+    keys = key_violations(batch, by).select(
+        *by, "upc", "rows", F.array(F.when(F.col("upc").isNull(), "null key").otherwise("repeated key")).alias("bad"))
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in violation_flags(batch)]))
-    values = batch.select("upc", F.lit(1).cast("bigint").alias("rows"), broken.alias("bad")).filter("upc IS NOT NULL AND size(bad) > 0")
+    values = batch.select(*by, "upc", F.lit(1).cast("bigint").alias("rows"), broken.alias("bad")).filter("upc IS NOT NULL AND size(bad) > 0")
+    return keys.unionByName(values)
+
+
+def save_violations(batch: DataFrame) -> str:
+    """Write the violations of a single batch to a new table; returns its path."""
     path = fresh_dir(batch.sparkSession, "violations")
-    keys.unionByName(values).write.parquet(path)
+    violations(batch.withColumn("_batch", F.lit(0)), ["_batch"]).drop("_batch").write.parquet(path)
     return path
 
 

@@ -31,14 +31,14 @@ def _fetcher(timeout: float, allow_file: bool, keep: list[str]):
 
         for batch in batches:
             out = []
-            for url in batch["url"]:
+            for url, address in zip(batch["url"], batch["_address"]):
                 status, html, error = None, None, None
                 stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                if url.startswith("file:") and not allow_file:
+                if address.startswith("file:") and not allow_file:
                     error = "file URLs are not fetched"
                 else:
                     try:
-                        with urllib.request.urlopen(url, timeout=timeout) as reply:
+                        with urllib.request.urlopen(address, timeout=timeout) as reply:
                             status = getattr(reply, "status", 200) or 200
                             html = _decode(reply.read())
                     except urllib.error.HTTPError as err:
@@ -59,12 +59,15 @@ def fetch_pages(urls: DataFrame, parallelism: int = 8, timeout: float = 30.0, al
     """One row ``(url, status, html, error, fetched_at)`` per requested URL, plus the ``keep`` columns.
 
     ``parallelism`` is the number of parts fetched at once, which caps the
-    number of concurrent requests.
+    number of concurrent requests. An ``address`` column, if ``urls`` has one, names
+    where each URL is requested instead, such as at a mirror.
     """
     keep = list(keep or [])
     extra = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema.fields if f.name in keep)
     schema = FETCH_SCHEMA + (f", {extra}" if extra else "")
-    parts = urls.select(F.col("url").cast("string"), *keep).repartition(parallelism)
+    parts = urls.select(
+        F.col("url").cast("string"), F.col("address" if "address" in urls.columns else "url").cast("string").alias("_address"), *keep
+    ).repartition(parallelism)
     return parts.mapInPandas(_fetcher(timeout, allow_file, keep), schema)
 
 
