@@ -58,7 +58,7 @@ def normalize_html(html: Column) -> Column:
     Idempotent. Pages that already have that form skip the split-and-join step.
     """
     decoded = decode_pound(html)
-    needs_tags = decoded.rlike(r"</?[A-Z]|=\s*'")
+    needs_tags = decoded.rlike(r"""</?[A-Z]|<[a-z](?:[^>"']++|"[^"]*+")*+'""")
     return F.when(needs_tags, _normalize_tags(decoded)).otherwise(decoded)
 
 
