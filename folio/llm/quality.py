@@ -21,6 +21,8 @@ SYMBOLS = "#*$%&|<>"
 SPACE_CHARS = " \t\n\v\f\r"
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
+#: Distinct words are counted anew in every stretch of so many words, as their share in a whole text falls with its length.
+VOCABULARY_WINDOW = 100
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_upper", "n_letters")
 
 
@@ -64,6 +66,11 @@ def _repeated_words(words: list[bytes], size: int = 5) -> int:
     return int((np.cumsum(covered) > 0).sum())
 
 
+def _distinct_words(words: list[bytes]) -> int:
+    """Distinct words of each stretch of VOCABULARY_WINDOW words, summed over the whole text."""
+    return sum(len(set(words[i : i + VOCABULARY_WINDOW])) for i in range(0, len(words), VOCABULARY_WINDOW))
+
+
 def measure_text(text: str | None) -> tuple[int, ...]:
     """The MEASURES of a text, and its length in UTF-8 bytes last."""
     text = text or ""
@@ -72,7 +79,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if line.strip(SPACE_CHARS)]
     return (
         len(words), len(text) - sum(map(text.count, SPACE_CHARS)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-        _repeated_words(words), len(lines), len(set(words)), len(data) - len(data.translate(None, UPPER)),
+        _repeated_words(words), len(lines), _distinct_words(words), len(data) - len(data.translate(None, UPPER)),
         len(data) - len(data.translate(None, LETTERS)), len(data),
     )
 

@@ -174,6 +174,17 @@ def test_quality_measures_and_model():
     assert (odds > 0).tolist() == [True, False, False]
 
 
+def test_long_clean_texts_are_kept(spark):
+    random.seed(3)
+    vocabulary = ["".join(random.choices("abcdefghij", k=6)) for _ in range(3000)]
+    prose = lambda n: " ".join(random.choices(vocabulary, [1 / (i + 20) for i in range(3000)], k=n))
+    rows = [(i, prose(120)) for i in range(300)] + [(1000, prose(25_000))]
+    poor = [" ".join(random.choices(vocabulary[:12], k=100)) for _ in range(300)]
+    rows += [(2000 + i, text.upper() if i % 2 else text.replace(" ", " * ")) for i, text in enumerate(poor)]
+    kept = {row.doc_id for row in quality.judge(docs(spark, rows)).where("kept").collect()}
+    assert kept == {*range(300), 1000}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>é</p>" * 30
     rows = [(3, "http://a.example/", html), (1, "http://b.example/", html), (2, None, "short"), (5, "u", "short"), (4, "u", None)]
