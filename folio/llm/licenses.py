@@ -9,6 +9,8 @@ counted, as they need a reader.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,21 +89,31 @@ def _marked(text: Column) -> Column:
     return found
 
 
-def normalized(sentence: Column) -> Column:
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")
-    return F.trim(F.regexp_replace(words, " +", " "))
+def _normalized(text: Column) -> Column:
+    """A text as SENTENCES are written, with line breaks only where a sentence may end, one before and one after the text.
+
+    A sentence may end at a stop, colon or semicolon before white space, and at a line
+    break, unless the next line goes on in small letters.
+    """
+    joined = F.regexp_replace(text, r"\n[ \t]*(?=[a-z(])", " ")
+    ended = F.concat(F.lit("\n"), F.regexp_replace(F.lower(joined), r"(?<=[.:;!?])\s+", "\n"), F.lit("\n"))
+    words = F.regexp_replace(ended, r"[^\p{L}\p{N}.\n]+|\.(?!\p{N})", " ")
+    return F.regexp_replace(F.regexp_replace(words, " +", " "), r" ?\n[ \n]*", "\n")
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the sentences that speak of licences, in order; ``?`` for unknown ones.
 
-    A sentence ends at a stop, colon or semicolon before white space, and at a line break,
-    unless the next line goes on in small letters.
+    Known sentences may run over colons, semicolons and line breaks, as notices are
+    wrapped anywhere; longer ones are looked for first.
     """
-    joined = F.regexp_replace(text, r"\n[ \t]*(?=[a-z(])", " ")
-    sentences = F.filter(F.split(joined, r"(?<=[.:;!?])\s+|\n"), lambda x: _marked(F.lower(x)))
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
-    return F.transform(sentences, lambda x: F.coalesce(F.try_element_at(known, normalized(x)), F.lit("?")))
+    marked = _normalized(text)
+    for name, sentence in sorted(SENTENCES.items(), key=lambda item: -len(item[1])):
+        words = "[ \n]".join(map(re.escape, sentence.split()))
+        marked = F.regexp_replace(marked, f"\n{words}(?=\n)", f"\n={name}")
+    known = lambda x: F.startswith(x, F.lit("="))
+    sentences = F.filter(F.split(marked, "\n"), lambda x: known(x) | _marked(x))
+    return F.transform(sentences, lambda x: F.when(known(x), F.substring(x, 2, 99)).otherwise("?"))
 
 
 def _match(ids: Column) -> Column:

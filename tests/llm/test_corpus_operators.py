@@ -164,6 +164,48 @@ def test_licenses_need_their_sentences_in_order(spark):
     assert all(any(marker in sentence for marker in licenses.MARKERS) for sentence in licenses.SENTENCES.values())
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+GPL_NOTICE = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def test_usual_licence_notices_are_recognised(spark):
+    commented = "\n".join(f" * {line.strip()}" for line in GPL_NOTICE.split("\n"))
+    rows = [(1, MIT_TEXT), (2, GPL_NOTICE), (3, commented), (4, "A heading without a stop\nReleased under the MIT License.")]
+    found = {row.doc_id: (row.licenses, [x for x in row.sentences if x != "?"]) for row in licenses.find_licenses(docs(spark, rows)).collect()}
+    gpl = (["GPL-3.0-or-later"], ["gpl-terms", "gpl-warranty"])
+    assert found == {1: (["MIT"], ["mit-grant", "mit-notice", "mit-warranty"]), 2: gpl, 3: gpl, 4: (["MIT"], ["mit"])}
+
+
 def test_quality_measures_and_model():
     text = "a b c d e f\na b c d e f\n \n#x"
     words = quality.measure_text(text)
