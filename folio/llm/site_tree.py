@@ -5,7 +5,8 @@ tags, classes and ids are one branch of the site's tree. A branch matters if its
 pages differ in it. Its importance is the entropy of what it holds over all pages, of
 layout (the child elements) and of content, whichever is larger, from 0 (alike
 everywhere) to 1 (different everywhere). Branches that name their purpose, such as
-``nav`` or ``class="comments"``, have the importance 0 if that isn't the article.
+``nav`` or ``class="comments"``, have the importance 0 if that isn't the article. An
+element that names itself the article stays, but branches inside it are judged too.
 Each page then loses its unimportant branches, and what is left is its main text.
 """
 
@@ -134,7 +135,8 @@ def _observe(batches):
         rows = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             for branch, (layout, content) in _branches(read_blocks(html or "")).items():
-                if not any(map(_role, branch)):  # a role decides by itself
+                roles = [*map(_role, branch)]
+                if -1 not in roles and roles[-1] == 0:  # a role decides by itself
                     rows.append((host, _key(branch), 0, _key((layout,))))
                     rows.append((host, _key(branch), 1, _key((content,))))
         host, branch, kind, value = zip(*rows) if rows else ((), (), (), ())
@@ -143,7 +145,7 @@ def _observe(batches):
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
-    """host, branch, n_pages and importance for every branch of the sites' trees that names no role.
+    """host, branch, n_pages and importance for every branch of the sites' trees that names no role and isn't inside boilerplate.
 
     Equal looks are counted where the pages are read, so a large host is spread over all tasks.
     """

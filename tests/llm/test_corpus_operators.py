@@ -255,6 +255,13 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert found == {i: f"Text&more {i} bold word Second {i}" for i in range(9)} | {20: "", 21: "T b"}
 
 
+def test_main_text_leaves_out_what_repeats_inside_articles(spark):
+    page = '<body><main><div class="story"><p>Story {n}</p></div><div class="x7">Same on all pages</div></main></body>'
+    rows = [(i, f"https://a.example/{i}", page.replace("{n}", str(i))) for i in range(9)]
+    found = {row.page_id: row.text for row in site_tree.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}" for i in range(9)}
+
+
 def test_word_encoder_keeps_slices_apart():
     with open(token_files.tokenizer_file(), encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read())
