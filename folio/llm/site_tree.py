@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from folio.sources.tables import read_table
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""",
     re.S | re.I,
 )
@@ -34,6 +34,11 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: End tags and new siblings reach no further than the nearest of these.
 SCOPES = frozenset("article aside body div dl fieldset footer form header html main nav ol section table td th ul".split())
+#: Elements left out with all they hold, if they are closed.
+HIDDEN_TAGS = frozenset("iframe noscript select svg template".split())
+HIDDEN = re.compile(rf"<(/?)({'|'.join(sorted(HIDDEN_TAGS))})\b[^>]*>", re.I)
+#: A select or svg without an end tag ends before the first of these.
+PAGE_TAG = re.compile(rf"</?(?:{'|'.join(sorted(SCOPES | INLINE))}|p|h[1-6]|li|dt|dd|tr|pre|blockquote|figure|img|br|hr|input|button)(?=[\s/>])", re.I)
 BOILERPLATE_TAGS = frozenset("nav aside footer form button menu dialog".split())
 #: Words of classes, ids and roles that name what isn't the article.
 BOILERPLATE_NAMES = frozenset(
@@ -58,10 +63,27 @@ def _style(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(names)])
 
 
+def _hidden_ends(html: str) -> dict[int, int]:
+    """Where each closed HIDDEN element ends, by where its content begins."""
+    opened, ends = {}, {}
+    for tag in HIDDEN.finditer(html):
+        starts = opened.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            starts.append(tag.end())
+        elif starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
 def read_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, character references decoded, white space folded; scripts and the like left out."""
+    """The text blocks of a page in order, character references decoded, white space folded; scripts and the like left out.
+
+    Head tags are passed over, as what a head may hold has no text of its own, and its
+    end tag may be omitted.
+    """
     stack: list[tuple[str, str]] = []
     blocks, pieces, path, at = [], [], (), 0
+    hidden_ends = None
 
     def flush():
         text = " ".join(unescape("".join(pieces)).split())
@@ -77,11 +99,20 @@ def read_blocks(html: str) -> list[Block]:
             if stack[depth][0] in scopes:
                 return
 
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.search(html, at):
         pieces.append(html[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
-        if not tag:
+        if not tag or tag == "head":
+            continue
+        if not token[2] and tag in HIDDEN_TAGS:
+            if hidden_ends is None:
+                hidden_ends = _hidden_ends(html)
+            if at in hidden_ends:
+                at = hidden_ends[at]
+            elif tag in ("select", "svg"):
+                after = PAGE_TAG.search(html, at)
+                at = after.start() if after else len(html)
             continue
         styled = tag in INLINE and token[4] and STYLE.search(token[4])
         if tag in INLINE and not styled and not (token[2] and any(name == tag for name, _ in stack)):

@@ -262,6 +262,14 @@ def test_main_text_leaves_out_what_repeats_inside_articles(spark):
     assert found == {i: f"Story {i}" for i in range(9)}
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>t</title><meta charset=utf-8><body>", "<head><style>p {}</style>", "<noscript><img src=a>", "<template>", "<iframe src=a>",
+    "<select><option>one<option>two", "<svg><path d='M0'/>", "<select><option>one<p></p><select><option>two</select>",
+])
+def test_text_after_an_omitted_end_tag_is_kept(start):
+    assert site_tree.main_text(f"{start}<p>First<p>Second", frozenset()) == "First Second"
+
+
 def test_word_encoder_keeps_slices_apart():
     with open(token_files.tokenizer_file(), encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read())
