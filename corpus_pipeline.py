@@ -26,10 +26,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows that repeat an id are one document."""
-    groups = near_duplicates(docs)
-    others = groups.where("component_id != doc_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(others.withColumnRenamed("doc_id", "other_id"), docs["doc_id"].eqNullSafe(F.col("other_id")), "left_anti")
+    """The document with the smallest id of each group of near duplicates; rows that repeat an id are one document.
+
+    Of rows without an id, only those stay that resemble no document with one, and one of
+    each group of them. They are compared under ids made from their texts, from 2^62 on.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    single = docs.where("doc_id IS NOT NULL").unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    rows = single.withColumn("group_key", F.coalesce(F.col("doc_id").cast("long"), made))
+    groups = near_duplicates(rows.select(F.col("group_key").alias("doc_id"), "text"))
+    others = groups.where("component_id != doc_id").select(F.col("doc_id").alias("group_key")).distinct()
+    return rows.join(others, "group_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

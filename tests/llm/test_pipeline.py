@@ -14,3 +14,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark, sf0001):
     assert single.columns == docs.columns and single.count() >= docs.dropDuplicates(["text"]).count() * 0.9
     assert corpus_pipeline.drop_benchmark_leaks(spark, docs, sf0001).columns == docs.columns
     assert 0 < corpus_pipeline.run(spark, sf0001).count() <= docs.count()
+
+
+def test_documents_without_an_id_stay_unless_they_repeat_others(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(200)) for name in ("red", "blue", "green", "grey")}
+    near = texts["green"] + "!"
+    rows = [(7, texts["red"]), (9, texts["red"]), (None, texts["red"]), (None, texts["blue"]), (None, texts["green"]), (None, texts["green"]),
+            (None, near), (8, texts["grey"]), (8, texts["grey"])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = sorted((row.doc_id or 0, row.text.split("0")[0]) for row in kept)
+    assert found == [(0, "blue"), (0, "green"), (7, "red"), (8, "grey"), (8, "grey")]
