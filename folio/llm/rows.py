@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,14 @@ def joined_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.nda
 def spread_evenly(df: DataFrame, *columns: str) -> DataFrame:
     """The rows dealt out evenly in the session's number of shuffle partitions, whatever their keys."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def slices_by_bytes(batches, column: str, size: int):
+    """The rows of Arrow batches in slices whose texts hold about ``size`` bytes; a longer text is a slice of its own."""
+    for batch in batches:
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))])
+        begin = 0
+        while begin < len(batch):
+            end = max(int(np.searchsorted(bounds, bounds[begin] + size, "right")) - 1, begin + 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
