@@ -35,9 +35,9 @@ def _run_batch(spark: SparkSession, root: str, run: int) -> DataFrame:
     return read_table(spark, root, "book_batches").filter(F.col("run_id") == F.lit(run))
 
 
-def _warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+def _warehouse(spark: SparkSession, root: str, purpose: str, keep_changes: bool = False) -> Warehouse:
     """A warehouse fresh to this call whose books start as the folder's books table."""
-    return Warehouse(spark, fresh_dir(spark, purpose), seeds={"books": table_path(root, "books")})
+    return Warehouse(spark, fresh_dir(spark, purpose), seeds={"books": table_path(root, "books")}, keep_changes=keep_changes)
 
 
 def lasting_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
@@ -170,10 +170,10 @@ def replay_batches(spark: SparkSession, root: str, warehouse: Warehouse | None =
 
 def stock_report_by_run(spark: SparkSession, root: str) -> DataFrame:
     """The stock report as it stood after each run's batch was applied."""
-    wh = _warehouse(spark, root, "stock_report_by_run")
+    wh = _warehouse(spark, root, "stock_report_by_run", keep_changes=True)
     by_run = f"{wh.root}/_batches_by_run"
     result = load.replay_batches(wh, read_table(spark, root, "book_batches"), _started(spark, root), by_run)
-    return load.reports_by_version(spark, result.versions)
+    return load.reports_by_version(wh, result.versions)
 
 
 def catch_up_loads(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:

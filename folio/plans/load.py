@@ -4,9 +4,9 @@ The order of steps is what makes a load safe to retry:
 
 1. the whole batch is validated before anything is written;
 2. it is appended to a staging table whose name is fresh to the attempt;
-3. the staged rows are merged with the current books version;
-4. the merged table is written as a new version and the catalog switched to it;
-5. the staging entry is dropped.
+3. the staged rows are merged with the parts of books that they belong to;
+4. these parts are written as a new version and the catalog switched to it;
+5. the staging table is dropped.
 
 A stopped attempt leaves at most a staging folder and an incomplete version,
 neither of which a later attempt reads.
@@ -20,8 +20,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.operators.changes import load_changes
 from folio.operators.merge import upsert
-from folio.operators.report import stock_report
+from folio.operators.running_report import add_changes, report_from_sums, report_sums
 from folio.operators.validate import BatchRejected, as_books, check_batch, conform
 from folio.schema import BOOKS_COLUMNS, BOOKS_DDL, BOOKS_SCHEMA, RECORD_FIELDS, REPORT_SCHEMA
 from folio.sources.warehouse import Warehouse, ddl_of, is_complete
@@ -78,17 +79,24 @@ class LoadResult:
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame, now: Column,
                  touch_updated: bool = False, broadcast_limit: int = BROADCAST_BATCH_ROWS,
-                 books: DataFrame | None = None) -> str:
-    """Upsert staged rows into books (the current version unless given) and publish a new version.
+                 base: str | None = None) -> str:
+    """Upsert staged rows into books (the newest version unless ``base`` names one) and publish a new version.
 
-    The staged batch is broadcast when it has at most ``broadcast_limit`` rows;
-    otherwise both sides are shuffled on ``upc``.
+    Only the parts of books that staged rows belong to are read and written; without staged rows
+    there is no new version. The staged batch is broadcast when it has at most ``broadcast_limit``
+    rows; otherwise both sides are shuffled on ``upc``.
     """
-    books = warehouse.books() if books is None else books
-    small = broadcast_limit > 0 and staged.count() <= broadcast_limit
-    merged = upsert(books, staged.select(*RECORD_FIELDS), now, touch_updated=touch_updated, broadcast_batch=small)
-    warehouse.publish("books", merged.select(*BOOKS_COLUMNS), BOOKS_DDL)
-    return warehouse.latest_complete("books")
+    warehouse.books()
+    base = base or warehouse.latest_complete("books")
+    rows, parts = staged.agg(F.count(F.lit(1)), F.collect_set(warehouse.part_column(base)[1])).first()
+    if not rows:
+        return base
+    books, small, batch = warehouse.books_in_parts(base, parts), rows <= broadcast_limit, staged.select(*RECORD_FIELDS)
+    if warehouse.keep_changes:
+        changes = load_changes(books, batch, now, touch_updated, broadcast_batch=small)
+        changes.write.mode("overwrite").parquet(warehouse.changes_path(warehouse.next_version_path("books")))
+    merged = upsert(books, batch, now, touch_updated=touch_updated, broadcast_batch=small)
+    return warehouse.publish_parts(base, merged.select(*BOOKS_COLUMNS))
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, now: Column, run_tag: str,
@@ -141,17 +149,40 @@ def replay_batches(warehouse: Warehouse, batches: DataFrame, started: dict[int,
     return result
 
 
-def reports_by_version(spark: SparkSession, versions: dict[int, str]) -> DataFrame:
+def sums_at(warehouse: Warehouse, version: str) -> DataFrame:
+    """The sums behind the stock report at a version of books, saved when they are first asked for.
+
+    They follow from the newest earlier sums and the changes that loads saved since. Books
+    are only read where there are none, as before the first load.
+    """
+    spark, changes, sums = warehouse.spark, [], None
+
+    def saved(of: str) -> str:
+        return f"{warehouse.root}/_report_sums/{of.rsplit('/', 1)[1]}"
+
+    if is_complete(spark, saved(version)):
+        return spark.read.parquet(saved(version))
+    earlier = [v for _, v, complete in reversed(warehouse.versions("books")) if complete and v <= version]
+    for v in [version, *earlier[1:], *([warehouse.seeds["books"]] if "books" in warehouse.seeds else [])]:
+        if is_complete(spark, saved(v)):
+            sums = spark.read.parquet(saved(v))
+        elif not is_complete(spark, warehouse.changes_path(v)):
+            sums = report_sums(warehouse.books_at(v))
+        if sums is not None:
+            break
+        changes.append(warehouse.changes_path(v))
+    if changes:
+        sums = add_changes(sums, spark.read.parquet(*changes))
+    sums.coalesce(1).write.mode("overwrite").parquet(saved(version))  # a few rows per load
+    return spark.read.parquet(saved(version))
+
+
+def reports_by_version(warehouse: Warehouse, versions: dict[int, str]) -> DataFrame:
     """The stock report over each listed books version, tagged with its run."""
-    parts = [
-        stock_report(spark.read.schema(BOOKS_SCHEMA).parquet(path)).select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
-        for run_id, path in sorted(versions.items())
-    ]
-    if not parts:
-        return spark.createDataFrame([], "run_id bigint, " + ddl_of(REPORT_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = warehouse.spark.createDataFrame([], "run_id bigint, " + ddl_of(REPORT_SCHEMA))
+    for run_id, version in sorted(versions.items()):
+        report = report_from_sums(sums_at(warehouse, version))
+        out = out.unionByName(report.select(F.lit(run_id).cast("bigint").alias("run_id"), "*"))
     return out
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from folio.operators.report import stock_report
 from folio.operators.validate import BatchRejected, check_batch
 from folio.plans import crawl, load
-from folio.schema import BATCH_SCHEMA, BOOKS_SCHEMA
+from folio.schema import BATCH_SCHEMA
 from folio.sources.warehouse import Warehouse, _fs, is_complete, list_dir, path_exists
 
 
@@ -166,9 +166,7 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
     name, _ = warehouse.staging_table(f"run{run_id}")
     try:
         load.staged_rows(batch, now).write.insertInto(name)
-        base_books = spark.read.schema(BOOKS_SCHEMA).parquet(attempt.base)
-        version = load.merge_staged(warehouse, spark.table(name), now,
-                                    broadcast_limit=broadcast_limit, books=base_books)
+        version = load.merge_staged(warehouse, spark.table(name), now, broadcast_limit=broadcast_limit, base=attempt.base)
     finally:
         warehouse.drop_staging(name)
     close_attempts(warehouse, run_id, version)

@@ -1,13 +1,17 @@
 """A folder of versioned Parquet tables, registered in the session catalog.
 
 Parquet has no ``MERGE`` or in-place update, and a table cannot be overwritten
-from a query that reads it. So every load writes the whole new table to a fresh
-version folder ``<root>/<table>/v<n>``; the write is complete only once Spark's
-committer has left ``_SUCCESS`` in it. The catalog entry is then pointed at that
-folder in one step (``ALTER TABLE ... SET LOCATION``). Readers therefore never see
-a half-written table, and after a lost session the newest complete version is
-found again by listing the folder; incomplete versions are ignored. Every warehouse
-has a database of its own and never changes a table that it did not create.
+from a query that reads it. So every write goes to a fresh version folder
+``<root>/<table>/v<n>``, which is complete only once Spark's committer has left
+``_SUCCESS`` in it. Then the catalog entry is pointed at it in one step. Readers
+therefore never see a half-written table, and after a lost session the newest complete
+version is found again by listing the folder; incomplete versions are ignored. Every
+warehouse has a database of its own and never changes a table that it did not create.
+
+Books are split into parts by a hash of ``upc``, and a load writes only the parts that it
+changes. Each version is a partitioned table of the catalog whose partitions lie in the
+newest folder of each part, old or new. ``books`` is a view of the newest version's table,
+so replacing the view publishes a load as a whole.
 """
 
 from __future__ import annotations
@@ -16,12 +20,17 @@ import hashlib
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.schema import BOOKS_DDL, BOOKS_SCHEMA
+from folio.schema import BOOKS_COLUMNS, BOOKS_DDL, BOOKS_SCHEMA, KEY
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_PART = re.compile(r"/(v\d{6})/part_of_(\d+)=(\d+)$")
+
+# Parts of a new books table. Choose so many that one part is rewritten in seconds.
+BOOK_PARTS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,6 +70,12 @@ def ddl_of(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 class Warehouse:
     """Versioned tables below ``root``, registered as ``<database>.<table>``.
 
@@ -68,15 +83,19 @@ class Warehouse:
     opens the folder finds its tables under the same name, and two warehouses never meet.
     ``seeds`` names, per table, an existing Parquet location that serves as the
     table's state before this warehouse wrote any version of its own; it is
-    only ever read.
+    only ever read. ``parts`` counts for books that aren't stored in parts yet. With
+    ``keep_changes``, every load also saves the books rows it changed (see ``changes_path``).
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 seeds: dict[str, str] | None = None):
+                 seeds: dict[str, str] | None = None, parts: int = BOOK_PARTS, keep_changes: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         self.seeds = dict(seeds or {})
+        self.parts = parts
+        self.keep_changes = keep_changes
+        self._staged: dict[str, str] = {}
 
     # -- versions -----------------------------------------------------------------
 
@@ -119,6 +138,9 @@ class Warehouse:
         """Where the catalog entry points, or None when it is absent."""
         if not self.registered(table):
             return None
+        properties = {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()}
+        if "version" in properties:
+            return properties["version"]
         rows = (
             self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
             .filter("col_name = 'Location'")
@@ -146,7 +168,10 @@ class Warehouse:
         self.ensure_namespace()
         self.refuse_foreign(table)
         name = self.qualified(table)
-        if self.registered(table):
+        if table == "books":
+            columns = ", ".join(BOOKS_COLUMNS)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('version' = '{path}') AS SELECT {columns} FROM {self.version_table(path)}")
+        elif self.registered(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
@@ -191,21 +216,83 @@ class Warehouse:
     def books(self) -> DataFrame:
         return self.ensure_books()
 
+    # -- books in parts ---------------------------------------------------------------
+
+    def stored_parts(self, version: str) -> tuple[int, dict[int, str]]:
+        """How many parts books have at a version, and the folder of each; (0, {}) if that version is stored whole."""
+        complete = {path.rsplit("/", 1)[1] for _, path, ok in self.versions("books") if ok and path <= version}
+        fs, pattern = _fs(self.spark, f"{self.table_dir('books')}/v*/part_of_*")
+        found = [_PART.search(status.getPath().toString()) for status in (fs.globStatus(pattern) or ())]
+        whole = max(complete - {m[1] for m in found if m}, default="")
+        folders = {int(m[3]): f"{self.table_dir('books')}{m[0]}" for m in sorted(filter(None, found), key=lambda m: m[1]) if m[1] in complete and m[1] > whole}
+        return (int(found[0][2]) if folders else 0), folders
+
+    def version_table(self, version: str) -> str:
+        """The catalog's table of one version of books, registered if it isn't yet."""
+        made = _VERSION.match(version.rsplit("/", 1)[1])
+        name = self.qualified(f"books_{made[0] if made else 'seed'}")
+        if self.spark.catalog.tableExists(name):
+            return name
+        count, folders = self.stored_parts(version) if made else (0, {})
+        if not folders:
+            self.spark.sql(f"CREATE TABLE {name} ({BOOKS_DDL}) USING parquet LOCATION '{version}'")
+            return name
+        column = f"part_of_{count}"
+        self.spark.sql(f"CREATE TABLE {name} ({BOOKS_DDL}, {column} INT) USING parquet PARTITIONED BY ({column}) LOCATION '{version}'")
+        places = " ".join(f"PARTITION ({column} = {part}) LOCATION '{folder}'" for part, folder in folders.items())
+        self.spark.sql(f"ALTER TABLE {name} ADD {places}")
+        return name
+
+    def books_at(self, version: str) -> DataFrame:
+        """Books as a version holds them."""
+        return self.spark.table(self.version_table(version)).select(*BOOKS_COLUMNS)
+
+    def part_column(self, version: str) -> tuple[str, Column]:
+        """Name and value of the column that books are, or will be, split by after ``version``."""
+        count = self.stored_parts(version)[0] or self.parts
+        return f"part_of_{count}", F.pmod(F.xxhash64(F.col(KEY).cast("string")), F.lit(count)).cast("int")
+
+    def books_in_parts(self, version: str, parts: list[int]) -> DataFrame:
+        """The books of some parts at a version; of a version that is stored whole, all books."""
+        table = self.spark.table(self.version_table(version))
+        column = table.columns[-1]
+        return (table.where(F.col(column).isin(*parts)) if column.startswith("part_of_") else table).select(*BOOKS_COLUMNS)
+
+    def publish_parts(self, base: str, books: DataFrame, emptied: list[int] = ()) -> str:
+        """Write all books of the changed parts as a new version after ``base`` and switch to it; returns its path.
+
+        Parts in ``emptied`` have no books any more. The other parts stay where they are.
+        """
+        self.refuse_foreign("books")
+        column, value = self.part_column(base)
+        path = self.next_version_path("books")
+        for part in emptied:
+            write_exact(books.limit(0), f"{path}/{column}={part}", mode="errorifexists")
+        books.withColumn(column, value).hint("rebalance", column).write.mode("append").partitionBy(column).parquet(path)
+        self.register("books", path, BOOKS_DDL)
+        return path
+
+    def changes_path(self, version: str) -> str:
+        """Where the load that made a version saved the books it changed; they count once the version is complete."""
+        return f"{self.root}/_changes/{version.rsplit('/', 1)[1]}"
+
     # -- staging --------------------------------------------------------------------
 
     def staging_table(self, run_tag: str) -> tuple[str, str]:
         """A staging table shaped like books, under a name no earlier attempt used.
 
-        Returns (qualified name, folder). ``CREATE TABLE ... LIKE`` keeps the
-        column defaults of books.
+        Returns (qualified name, folder). It has the column defaults of books.
         """
         self.ensure_books()
         table = f"_books_{run_tag}_{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/_staging/{table}"
         name = self.qualified(table)
-        self.spark.sql(f"CREATE TABLE {name} LIKE {self.qualified('books')} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {name} ({BOOKS_DDL}) USING parquet LOCATION '{path}'")
+        self._staged[name] = path
         return name, path
 
     def drop_staging(self, name: str) -> None:
-        """Drop the catalog entry of a staging table made by this run."""
+        """Drop a staging table made by this run, with its files."""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if name in self._staged:
+            delete_own(self.spark, self._staged.pop(name))

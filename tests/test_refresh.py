@@ -67,7 +67,7 @@ def test_restart_after_a_stop_equals_one_run(spark, sf001):
         spark.sparkContext._jsc.hadoopConfiguration()).delete(
         spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{half}/_SUCCESS"), False)
     # The session lost its catalog entry.
-    spark.sql("DROP TABLE IF EXISTS " + wh.qualified("books"))
+    spark.sql(f"DROP DATABASE {wh.database} CASCADE")
     resumed = refresh.refresh_catalog(Warehouse(spark, wh.root, seeds=wh.seeds), runs, sites, listing, product, 16,
                                       jobs._now(spark, sf001, 16))
     assert resumed.resumed
