@@ -186,6 +186,42 @@ def catch_up_loads(spark: SparkSession, root: str, warehouse: Warehouse | None =
                     crawled, lambda run: scrape_products(spark, root, run))
 
 
+def retract_run(spark: SparkSession, root: str, run: int = 12, warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring the lasting books table up to date, then take one run back out of it; returns the corrected books."""
+    import logging
+
+    from folio.plans.catch_up import catch_up
+    from folio.plans.retract import retract_run as retract
+
+    wh = warehouse or lasting_warehouse(spark, root, "retract_run")
+    batches, started = read_table(spark, root, "book_batches"), _all_started(spark, root)
+    catch_up(wh, batches, started, fresh_dir(spark, "batches-by-run"))
+    done = retract(wh, batches, started, run)
+    logging.getLogger(__name__).info("run %s retracted: %s books removed, %s changed", run, done.removed, done.changed)
+    return done.books
+
+
+def mirror_books(spark: SparkSession, root: str, url: str | None = None, table: str = "BOOKS") -> DataFrame:
+    """Load every staged batch into books and pass each load's changes on to a database copy; returns what each run sent.
+
+    Without ``url`` the copy is in a database in memory that only this process sees.
+    """
+    from folio.operators.changes import change_counts
+    from folio.sources.mirror import BooksMirror
+
+    wh = _warehouse(spark, root, "mirror_books", keep_changes=True)
+    copy, sent = BooksMirror(wh, url or _embedded_url("books_copy"), table), []
+    copy.catch_up()
+
+    def send(run: int, version: str, accepted: bool) -> None:
+        copy.catch_up()
+        inserted, updated, _ = change_counts(spark.read.parquet(wh.changes_path(version))) if accepted else (0, 0, 0)
+        sent.append((run, inserted, updated, copy.rows()))
+
+    load.replay_batches(wh, read_table(spark, root, "book_batches"), _started(spark, root), fresh_dir(spark, "batches-by-run"), after_run=send)
+    return spark.createDataFrame(sent, "run_id long, inserted long, updated long, copy_rows long")  # one row per run
+
+
 def book_history(spark: SparkSession, root: str) -> DataFrame:
     """Every state each book passed through, with the runs that began and ended it."""
     from folio.operators import history

@@ -15,6 +15,7 @@ neither of which a later attempt reads.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,12 +126,13 @@ def partition_by_run(spark: SparkSession, batches: DataFrame, path: str) -> Data
 
 
 def replay_batches(warehouse: Warehouse, batches: DataFrame, started: dict[int, object],
-                   by_run_path: str) -> ReplayResult:
+                   by_run_path: str, after_run: Callable[[int, str, bool], None] | None = None) -> ReplayResult:
     """Apply every staged batch to books one run at a time, in run order.
 
     Rejected batches change nothing and are reported with their violations;
     each accepted run writes a new books version that the next run reads.
-    ``started`` maps run ids to their load times.
+    ``started`` maps run ids to their load times. After each run, ``after_run`` gets its
+    id, the version of books reached and whether the run made it.
     """
     spark = warehouse.spark
     by_run = partition_by_run(spark, batches, by_run_path)
@@ -140,11 +142,15 @@ def replay_batches(warehouse: Warehouse, batches: DataFrame, started: dict[int,
         batch = by_run.filter(F.col("run_id") == F.lit(run_id))
         try:
             loaded = load_batch(warehouse, batch, timestamp_literal(started[run_id]), f"run{run_id}")
+            accepted = loaded.version != current
             current = loaded.version
         except BatchRejected as err:
             log.warning("run %s rejected: %s", run_id, err)
             result.rejected[run_id] = str(err)
+            accepted = False
         result.versions[run_id] = current
+        if after_run:
+            after_run(run_id, current, accepted)
     result.books = warehouse.books()
     return result
 
