@@ -5,8 +5,8 @@ tag names lower case, attribute values double-quoted), comments and scripts are
 cut out, and elements are then found with regular expressions. Everything
 stays inside the JVM and whole-stage code generation; no Python runs per page.
 
-Known limit: an element that contains another element of the same name is cut
-at the first closing tag, as the selectors below describe.
+Page fields are read up to the first closing tag of an element's name;
+``select_elements`` can also follow elements of one name into each other.
 """
 
 from __future__ import annotations
@@ -91,6 +91,14 @@ def class_attribute(css_class: str | None, quotes: str = '"') -> str:
     return "(?:" + "|".join(alts) + ")"
 
 
+def opening_pattern(tag: str, css_class: str | None = None, quotes: str = '"', any_case: bool = False) -> str:
+    """Pattern for an opening tag; see ``element_pattern``."""
+    name = f"(?i:{re.escape(tag)})" if any_case else re.escape(tag)
+    if css_class is None:
+        return rf"<{name}(?:\s[^>]*)?>"
+    return rf"<{name}\s(?:[^>]*?\s)?{class_attribute(css_class, quotes)}[^>]*>"
+
+
 def element_pattern(tag: str, css_class: str | None = None, quotes: str = '"', capture_inner: bool = False,
                     any_case: bool = False) -> str:
     """Pattern for an element from its opening tag to the first following closing tag of the same name.
@@ -99,19 +107,46 @@ def element_pattern(tag: str, css_class: str | None = None, quotes: str = '"', c
     pages already have lower-case names. Class values always match exactly.
     """
     name = f"(?i:{re.escape(tag)})" if any_case else re.escape(tag)
-    if css_class is None:
-        opening = rf"<{name}(?:\s[^>]*)?>"
-    else:
-        opening = rf"<{name}\s(?:[^>]*?\s)?{class_attribute(css_class, quotes)}[^>]*>"
+    opening = opening_pattern(tag, css_class, quotes, any_case)
     inner = "(.*?)" if capture_inner else ".*?"
     return rf"(?s){opening}{inner}</{name}>"
 
 
-def select_elements(html: Column, tag: str = "li", css_class: str | None = None) -> Column:
-    """Outer text of matching elements, in document order, as ``array<string>``.
+def select_elements(html: Column, tag: str = "li", css_class: str | None = None, whole: bool = False) -> Column:
+    """Outer text of matching elements, one for every opening tag in document order, as ``array<string>``.
 
-    The tag name matches in any case; comments and scripts are ignored. The
-    class attribute may use either quote character, as raw pages do.
+    An element reaches to the first closing tag of its name after it, so one that holds another
+    of its name is cut short; with ``whole`` it reaches to its own closing tag. An element
+    that is never closed is left out. The tag name matches in any case; comments and scripts are
+    ignored. The class attribute may use either quote character, as raw pages do.
     """
-    pattern = element_pattern(tag, css_class, quotes="\"'", any_case=True)
-    return F.regexp_extract_all(strip_scripts_comments(html), F.lit(pattern), 0)
+    page = strip_scripts_comments(html)
+    opening = opening_pattern(tag, css_class, "\"'", any_case=True)
+    name = f"(?i:{re.escape(tag)})"
+    if whole:
+        return _balanced(page, opening, name)
+    # Cut behind each closing tag; in a piece, every opening tag's element reaches to the end of the piece.
+    pieces = F.split(page, rf"(?<=</{name}>)")
+    closed = F.filter(pieces, lambda piece: piece.rlike(f"</{name}>$"))
+    return F.flatten(F.transform(closed, lambda piece: F.regexp_extract_all(piece, F.lit(rf"(?s)(?=({opening}.*))<"), F.lit(1))))
+
+
+def _balanced(page: Column, opening: str, name: str) -> Column:
+    """Elements up to their own closing tags: each closing tag ends the innermost open element of its name."""
+    pieces = F.split(page, rf"(?=<{name}[\s>])|(?=</{name}>)")
+    places = F.struct(F.array().cast("array<int>").alias("open"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
+
+    def step(state: Column, i: Column) -> Column:
+        piece, stack = F.get(pieces, i), state["open"]
+        closed = F.struct(F.element_at(stack, -1).alias("start"), i.alias("end"))
+        return (
+            F.when(piece.rlike(f"^<{name}[\\s>]"), F.struct(F.array_append(stack, i).alias("open"), state["found"].alias("found")))
+            .when(piece.rlike(f"^</{name}>") & (F.size(stack) > 0),
+                  F.struct(F.slice(stack, 1, F.size(stack) - 1).alias("open"), F.array_append(state["found"], closed).alias("found")))
+            .otherwise(state)
+        )
+
+    found = F.array_sort(F.aggregate(F.sequence(F.lit(0), F.size(pieces) - 1), places, step)["found"])
+    wanted = F.filter(found, lambda x: F.get(pieces, x["start"]).rlike(f"^{opening}"))
+    return F.transform(wanted, lambda x: F.concat(
+        F.array_join(F.slice(pieces, x["start"] + 1, x["end"] - x["start"]), ""), F.regexp_extract(F.get(pieces, x["end"]), f"^</{name}>", 0)))

@@ -296,10 +296,10 @@ def strip_scripts_comments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def select_elements(spark: SparkSession, root: str, tag: str = "li", css_class: str | None = None) -> DataFrame:
-    """Elements by tag and class in the raw ``pages`` table, one row per match."""
+def select_elements(spark: SparkSession, root: str, tag: str = "li", css_class: str | None = None, whole: bool = False) -> DataFrame:
+    """Elements by tag and class in the raw ``pages`` table, one row per opening tag; ``whole`` ones reach to their own closing tag."""
     pages = read_table(spark, root, "pages").select("page_id", "html")
-    return pages.select("page_id", F.posexplode(html_fn.select_elements(F.col("html"), tag, css_class)).alias("pos", "element"))
+    return pages.select("page_id", F.posexplode(html_fn.select_elements(F.col("html"), tag, css_class, whole)).alias("pos", "element"))
 
 
 def _product_pages(spark: SparkSession, root: str) -> DataFrame:

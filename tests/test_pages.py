@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -232,3 +233,31 @@ def test_stale_books_matches_brute_force(spark):
     expected = sorted(b["upc"] for b in books if b["upc"] not in mentioned)
     got = sorted(r["upc"] for r in jobs.stale_books(spark, root).collect())
     assert got == expected
+
+
+# Made-up page parts: elements inside others of their name, stray and missing closing tags, a longer tag name.
+NESTED = ["<p>", "<P class='a'>", '<p class="b a">', "</p>", "</P>", "text", "<pre>", "</pre>", "<!-- <p> -->", "<script>'</p>'</script>", "\n"]
+
+
+def _expected_elements(page, css_class, whole):
+    page = re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", page)
+    tags = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"(?i)</?p(?:\s[^>]*)?>", page)]
+    found, stack = [], []
+    for i, (start, end, tag) in enumerate(tags):
+        if tag != "</p>":
+            stack.append((start, tag))
+            if not whole:
+                found += [(start, tag, e) for _, e, t in tags[i:] if t == "</p>"][:1]
+        elif stack and whole:
+            found.append((*stack.pop(), end))
+    return [page[start:end] for start, tag, end in sorted(found) if css_class is None or re.search(rf"""['" ]{css_class}['"]""", tag)]
+
+
+@pytest.mark.parametrize("css_class", [None, "a"])
+@pytest.mark.parametrize("whole", [False, True])
+def test_every_opening_tag_gives_an_element(spark, css_class, whole):
+    random.seed(3)
+    pages = ["".join(random.choices(NESTED, k=random.randint(0, 25))) for _ in range(200)]
+    df = spark.createDataFrame([(page,) for page in pages], "html string")
+    found = [row[0] for row in df.select(html_fn.select_elements(F.col("html"), "p", css_class, whole)).collect()]
+    assert found == [_expected_elements(page, css_class, whole) for page in pages]
