@@ -10,6 +10,8 @@ input folder is only ever read.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -333,16 +335,29 @@ def display_price(spark: SparkSession, root: str) -> DataFrame:
     return _page_parts(spark, root).select("fetch_id", "price")
 
 
-def extract_products(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every product fetch that extracts cleanly; bad pages go to the quarantine."""
-    records, _ = extract.extract_products(_product_pages(spark, root), on_error="quarantine")
-    return records
+def save_extraction(spark: SparkSession, root: str) -> str:
+    """Extract every product fetch once; writes the records (outcome=records) and, beside them, the bad pages (outcome=quarantine)."""
+    import logging
+
+    folder = fresh_dir(spark, "extract_products")
+    crawl.save_marked(extract.records_and_reasons(_product_pages(spark, root)), folder)
+    logging.getLogger(__name__).info("extracted records and bad pages with their reasons are in %s", folder)
+    return folder
+
 
+def _extracted(spark: SparkSession, root: str, folder: str | None, outcome: str) -> DataFrame:
+    schema = extract.records_and_reasons(read_table(spark, root, "product_pages")).schema
+    return crawl.read_marked(spark, folder or save_extraction(spark, root), schema).where(F.col("outcome") == outcome)
 
-def extract_products_quarantine(spark: SparkSession, root: str) -> DataFrame:
+
+def extract_products(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Records of every product fetch that extracts cleanly, from ``folder`` if they were saved before."""
+    return extract.good_records(_extracted(spark, root, folder, "records"))
+
+
+def extract_products_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every product fetch that cannot yield a record, with the fields that failed."""
-    _, bad = extract.extract_products(_product_pages(spark, root), on_error="quarantine")
-    return bad
+    return extract.quarantine(_extracted(spark, root, folder, "quarantine"))
 
 
 # -- the crawl ----------------------------------------------------------------------
@@ -421,6 +436,27 @@ def stale_books(spark: SparkSession, root: str) -> DataFrame:
     return _books(spark, root).join(mentioned, "upc", "left_anti").select("upc", "category", "created")
 
 
+def recrawl_plan(spark: SparkSession, root: str, requests: int = 200, at: datetime.datetime = datetime.datetime(2025, 4, 28)) -> DataFrame:
+    """The product pages to fetch next with a fixed number of requests, most likely price changes first."""
+    from folio.plans import recrawl
+
+    columns = ["run_id", "site_id", "url", "price"]
+    sightings = read_table(spark, root, "book_batches").select(*columns).unionByName(extract_products(spark, root).select(*columns))
+    return recrawl.recrawl_plan(sightings, read_table(spark, root, "crawl_runs"), load.timestamp_literal(at), requests)
+
+
+def onboard_shops(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from a few hand-read pages how new shops state a product's facts; returns the facts of all their other pages."""
+    import logging
+
+    from folio.plans import shops
+
+    folder = fresh_dir(spark, "onboard_shops")
+    done = shops.onboard_shops(read_table(spark, root, "shop_pages"), read_table(spark, root, "shop_examples"), folder)
+    logging.getLogger(__name__).info("rules and how well they read held-back examples are in %s", folder)
+    return done.facts
+
+
 # -- the crawl-and-load cycle ---------------------------------------------------------
 
 # The run a crawl-and-load job processes when none is named: the first run that kept its pages.

@@ -27,9 +27,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fetching:
-    """How pages are requested: ``parallelism`` at once, at ``address`` (a mirror or proxy) if not at their own URL."""
+    """How pages are requested: ``parallelism`` at once (by default one per task slot), at ``address`` if not at their own URL."""
 
-    parallelism: int = 8
+    parallelism: int | None = None
     timeout: float = 30.0
     allow_file: bool = False
     address: Callable[[Column], Column] | None = None
@@ -38,7 +38,8 @@ class Fetching:
         """Fetch every url, and read the answers back from ``path``."""
         if self.address:
             urls = urls.withColumn("address", self.address(F.col("url")))
-        fetch_pages(urls, self.parallelism, self.timeout, self.allow_file, keep).write.parquet(path)
+        slots = self.parallelism or urls.sparkSession.sparkContext.defaultParallelism
+        fetch_pages(urls, slots, self.timeout, self.allow_file, keep).write.parquet(path)
         return urls.sparkSession.read.parquet(path)
 
 
@@ -46,7 +47,7 @@ def crawl_listings(sites: DataFrame, save_to: str, fetching: Fetching = Fetching
     """Read ``page-1.html``, ``page-2.html`` and so on of every site (site_id, base_url) up to the first that fails.
 
     Returns the pages before it (site_id, page_no, url, html, stop_page) and a report with
-    one row per site (site_id, stop_page, stop_error). Each wave asks every site that has
+    one row per site (site_id, stop_page, stop_error), which is saved as ``stops``. Each wave asks every site that has
     not failed yet for its next ``wave`` pages.
     """
     spark, number = sites.sparkSession, 0
@@ -58,10 +59,13 @@ def crawl_listings(sites: DataFrame, save_to: str, fetching: Fetching = Fetching
         answers = fetching.save(urls, f"{save_to}/wave={number}", ["site_id", "base_url", "page_no"])
         going = answers.groupBy("site_id", "base_url").agg(F.count_if(F.col("html").isNull()).alias("failed")).where("failed = 0")
         number += 1
-    fetched = spark.read.parquet(save_to)
+    fetched = spark.read.parquet(*[f"{save_to}/wave={n}" for n in range(number)])
     stops = fetched.where("html IS NULL").groupBy("site_id").agg(
         F.min("page_no").alias("stop_page"), F.min_by("error", "page_no").alias("stop_error")
     )
+    stops.write.parquet(f"{save_to}/stops")
+    stops = spark.read.parquet(f"{save_to}/stops")
+    log.info("where each listing stopped is in %s/stops", save_to)
     pages = fetched.join(stops, "site_id").where("page_no < stop_page").select("site_id", "page_no", "url", "html", "stop_page")
     return pages, stops
 
@@ -82,6 +86,19 @@ def scrape_sites(sites: DataFrame, save_to: str, fetching: Fetching = Fetching()
     return crawl.read_marked(sites.sparkSession, f"{save_to}/extracted", marked.schema), stops
 
 
+def compare_prices(records: DataFrame, books: DataFrame) -> DataFrame:
+    """One row per upc that any site sells: how many do, the lowest and highest price, who has the lowest, and the price in books.
+
+    Of several offers at the lowest price, that with the smallest site_id and url is named.
+    """
+    offer = F.struct("price", "site_id", "url")
+    per_site = records.groupBy("upc", "site_id").agg(F.min(offer).alias("low"), F.max("price").alias("high"))
+    offers = per_site.groupBy("upc").agg(F.count(F.lit(1)).alias("shops"), F.min("low").alias("low"), F.max("high").alias("high_price"))
+    known = books.select("upc", F.col("price").alias("known_price"))
+    return offers.join(known, "upc", "left").select(
+        "upc", "shops", F.col("low.price").alias("low_price"), "high_price", "low.site_id", "low.url", "known_price")
+
+
 def load_sites(warehouse: Warehouse, records: DataFrame, now: Column, save_to: str) -> DataFrame:
     """Upsert each site's records into books as one batch, all or nothing; returns the violations of rejected sites.
 
