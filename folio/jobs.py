@@ -445,6 +445,13 @@ def recrawl_plan(spark: SparkSession, root: str, requests: int = 200, at: dateti
     return recrawl.recrawl_plan(sightings, read_table(spark, root, "crawl_runs"), load.timestamp_literal(at), requests)
 
 
+def match_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Which offers in the suppliers' price lists are the same book."""
+    from folio.operators import editions
+
+    return editions.match_editions(read_table(spark, root, "price_lists"))
+
+
 def onboard_shops(spark: SparkSession, root: str) -> DataFrame:
     """Learn from a few hand-read pages how new shops state a product's facts; returns the facts of all their other pages."""
     import logging
@@ -561,7 +568,7 @@ def run_sql_file(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{database}.category_stock")
 
 
-def map_batches(spark: SparkSession, root: str, parts: int = 8) -> DataFrame:
+def map_batches(spark: SparkSession, root: str, parts: int | None = None) -> DataFrame:
     """Parse the staged money texts with pandas, part by part, as an example of a caller's frame function."""
     import pandas as pd
 
@@ -583,26 +590,32 @@ def _embedded_url(name: str) -> str:
     return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:12]};create=true"
 
 
-def books_jdbc_export(spark: SparkSession, root: str, url: str | None = None, table: str = "BOOKS") -> DataFrame:
+def books_jdbc_export(spark: SparkSession, root: str, url: str | None = None, table: str = "BOOKS",
+                      parts: int | None = None) -> DataFrame:
     """Write books to a database table, replacing it, and return what the table then holds.
 
-    Without ``url`` an in-memory database embedded in this process is used.
+    It is read back in ``parts`` ranges of codes, by default one per task slot. Without
+    ``url`` an in-memory database embedded in this process is used.
     """
     from folio.sources import jdbc
+    from folio.sources.mirror import KEY_TYPE
 
-    url = url or _embedded_url("books_export")
-    jdbc.write_jdbc(_books(spark, root), url, table)
-    return jdbc.read_jdbc(spark, url, table).select(*BOOKS_COLUMNS)
+    books, url = _books(spark, root), url or _embedded_url("books_export")
+    jdbc.write_jdbc(books, url, table, column_types=KEY_TYPE)
+    ranges = jdbc.key_ranges(books.select("upc"), parts or spark.sparkContext.defaultParallelism)
+    return jdbc.read_jdbc(spark, url, table, ranges=ranges).select(*BOOKS_COLUMNS)
 
 
 def books_jdbc_import(spark: SparkSession, root: str, url: str | None = None, table: str = "BOOKS",
                       parts: int = 4) -> DataFrame:
-    """Fill a database table with books, then read it back in ``parts`` ranges of ``stock``."""
+    """Fill a database table with books, then read it in ``parts`` ranges of codes whose limits come from the table itself."""
     from folio.sources import jdbc
+    from folio.sources.mirror import KEY_TYPE
 
     url = url or _embedded_url("books_import")
-    jdbc.write_jdbc(_books(spark, root), url, table)
-    return jdbc.read_jdbc(spark, url, table, partition_column="stock", parts=parts).select(*BOOKS_COLUMNS)
+    jdbc.write_jdbc(_books(spark, root), url, table, column_types=KEY_TYPE)
+    ranges = jdbc.key_ranges(jdbc.read_jdbc(spark, url, table).select("upc"), parts)
+    return jdbc.read_jdbc(spark, url, table, ranges=ranges).select(*BOOKS_COLUMNS)
 
 
 # -- streams ---------------------------------------------------------------------------

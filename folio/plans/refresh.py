@@ -4,11 +4,9 @@ Every attempt at a run gets its own folder ``<warehouse>/_runs/run=<R>/<attempt>
 holding, in order of writing:
 
 * ``base``: the books version the attempt merges into;
-* ``extracted/``: every kept link with its fields and reasons, split into
-  ``outcome=records`` and ``outcome=quarantine`` (the pages that failed
-  extraction, with the fields that failed);
-* ``batch/``: the good records in the staged layout (complete once
-  ``_SUCCESS`` is present);
+* ``batch/``: every kept link with its fields and reasons, split into
+  ``outcome=records`` (the batch) and ``outcome=quarantine`` (the pages that failed
+  extraction, with the fields that failed); complete once ``_SUCCESS`` is present;
 * ``done``: the books version that was published, or ``rejected``.
 
 Every attempt merges into the latest complete version of books, so loads made
@@ -26,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.operators.report import stock_report
 from folio.operators.validate import BatchRejected, check_batch
@@ -60,12 +59,13 @@ class Attempt:
 
     @property
     def batch(self) -> str:
+        """Every kept link with its reasons, written as ``outcome=records`` and ``outcome=quarantine``."""
         return f"{self.path}/batch"
 
-    @property
-    def extracted(self) -> str:
-        """Every kept link with its reasons, written as ``outcome=records`` and ``outcome=quarantine``."""
-        return f"{self.path}/extracted"
+    def read_batch(self, spark: SparkSession) -> DataFrame:
+        """The good records of the saved batch; the bad pages beside them are left out."""
+        schema = T.StructType([*BATCH_SCHEMA.fields, T.StructField("outcome", T.StringType())])
+        return spark.read.schema(schema).parquet(self.batch).where("outcome IS NULL OR outcome = 'records'").drop("outcome")
 
 
 def attempts_dir(warehouse: Warehouse, run_id: int) -> str:
@@ -108,16 +108,10 @@ def as_batch(records: DataFrame) -> DataFrame:
 
 
 def save_extraction(runs: DataFrame, listing: DataFrame, product: DataFrame, sites: DataFrame, attempt: "Attempt") -> None:
-    """Extract once and write the batch and the quarantine beside it.
-
-    Both come from one pass written partitioned by outcome; the batch folder
-    is then the staged layout of the good records, committed with ``_SUCCESS``.
-    """
-    spark = listing.sparkSession
+    """Extract once and write the batch, with the quarantine beside it, in one pass."""
     scraped = crawl.scrape_marked(runs, listing, product, sites)
-    crawl.save_marked(scraped, attempt.extracted)
-    marked = crawl.read_marked(spark, attempt.extracted, scraped.schema)
-    as_batch(marked.filter(F.col("outcome") == "records")).write.mode("overwrite").parquet(attempt.batch)
+    staged = scraped.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in BATCH_SCHEMA.fields})
+    crawl.save_marked(staged, attempt.batch)
 
 
 def run_was_stopped(runs: DataFrame, run_id: int) -> bool:
@@ -150,13 +144,11 @@ def refresh_catalog(warehouse: Warehouse, runs: DataFrame, sites: DataFrame, lis
     attempt.base = warehouse.latest_complete("books")
     write_marker(spark, f"{attempt.path}/base", attempt.base)
 
-    if prior is not None and prior.batch_saved:
-        batch_path = prior.batch
-    else:
+    source = prior if prior is not None and prior.batch_saved else attempt
+    if source is attempt:
         mine = F.col("run_id") == F.lit(run_id)
         save_extraction(runs, listing.filter(mine), product.filter(mine), sites, attempt)
-        batch_path = attempt.batch
-    batch = spark.read.schema(BATCH_SCHEMA).parquet(batch_path)
+    batch = source.read_batch(spark)
 
     try:
         check_batch(batch, what=f"batch of run {run_id}")
