@@ -21,6 +21,8 @@ from folio.sources.tables import read_table
 from folio.llm.rows import documents
 
 NO_WORD = r"[^\pL\pN_]+"
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 BASE = np.array([0x9E3779B97F4A7C15], np.uint64)  # an array, as its products wrap around
 FOUND = "doc_id long, item_id long, coverage double, n_tiles int, longest int"
 
@@ -43,35 +45,55 @@ def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return result
 
 
+def _free_rows(free: np.ndarray, length: int) -> np.ndarray:
+    """Where rows of ``length`` free places begin."""
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    return np.flatnonzero(taken[length:] == taken[: len(taken) - length])
+
+
+def _matches(item: np.ndarray, document: np.ndarray, free: np.ndarray, open_: np.ndarray, length: int):
+    """Free rows of the item by hash, and places in the document with a free row of an equal hash."""
+    mine, theirs = _free_rows(free, length), _free_rows(open_, length)
+    own, other = running_hashes(item, length)[mine], running_hashes(document, length)[theirs]
+    hit = np.isin(other, own)
+    return mine, own, theirs[hit], other[hit]
+
+
 def tile(item: np.ndarray, document: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Tiles (place in the item, place in the document, length): the longest first, never overlapping."""
+    """Tiles (place in the item, place in the document, length): the longest first, never overlapping.
+
+    What matches at one length also matches at all shorter ones, so the next length is found by halving.
+    """
     free, open_ = np.ones(len(item), bool), np.ones(len(document), bool)
-    tiles, length = [], len(item)
-    while length >= least:
+    tiles, longest = [], min(len(item), len(document))
+    while longest >= least:
+        low, high, middle = least - 1, longest, longest
+        while low < high:
+            if len(_matches(item, document, free, open_, middle)[2]):
+                low = middle
+            else:
+                high = middle - 1
+            middle = (low + high + 1) // 2
+        if low < least:
+            break
+        mine, own, theirs, other = _matches(item, document, free, open_, low)
         places = defaultdict(list)
-        for place, value in enumerate(running_hashes(item, length).tolist()):
-            if free[place : place + length].all():
-                places[value].append(place)
-        hashes = running_hashes(document, length)
-        for at in np.flatnonzero(np.isin(hashes, np.array([*places], np.uint64))).tolist() if places else []:
-            for place in places[int(hashes[at])]:
-                if (free[place : place + length].all() and open_[at : at + length].all()
-                        and (item[place : place + length] == document[at : at + length]).all()):
-                    free[place : place + length] = open_[at : at + length] = False
-                    tiles.append((place, at, length))
+        for place, value in zip(mine.tolist(), own.tolist()):
+            places[value].append(place)
+        for at, value in zip(theirs.tolist(), other.tolist()):
+            for place in places[value] if open_[at : at + low].all() else ():
+                if free[place : place + low].all() and (item[place : place + low] == document[at : at + low]).all():
+                    free[place : place + low] = open_[at : at + low] = False
+                    tiles.append((place, at, low))
                     break
-        length = min(length - 1, _longest_free(free))
+        longest = low - 1
     return tiles
 
 
-def _longest_free(free: np.ndarray) -> int:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], free.view(np.int8), [0]])))
-    return int((edges[1::2] - edges[::2]).max(initial=0))
-
-
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-case words of all texts, end to end, and where each text begins, with the end last."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), "")), NO_WORD, " ")
+    spaced = pc.replace_substring_regex(spaced, UNSPACED, r" \1 ")
     words = pc.ascii_split_whitespace(pc.utf8_trim(spaced, " "))
     flat, bounds = words.flatten(), words.offsets.to_numpy().astype(np.int64) - words.offsets[0].as_py()
     filled = np.concatenate([[0], np.cumsum(pc.greater(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False))])
@@ -86,11 +108,11 @@ class Items:
         self.least, self.vocabulary = least, words.dictionary
         numbers = words.indices.to_numpy().astype(np.int64) + 1
         self.items = [(item_id, numbers[a:b]) for (item_id, _), a, b in zip(rows, bounds, bounds[1:])]
-        self.seeds = defaultdict(set)
+        self.seeds = defaultdict(lambda: defaultdict(set))  # by their number of words: an item of fewer than ``least`` is one seed
         for place, (_, item) in enumerate(self.items):
-            for value in running_hashes(item, least).tolist():
-                self.seeds[value].add(place)
-        self.hashes = np.array(sorted(self.seeds), np.uint64)
+            if len(item):
+                for value in running_hashes(item, min(least, len(item))).tolist():
+                    self.seeds[min(least, len(item))][value].add(place)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, int, int]]:
         """Pairs that share a seed: place of the text, item_id, coverage, tiles and words in the longest tile."""
@@ -98,16 +120,17 @@ class Items:
         place = pc.fill_null(pc.index_in(words.dictionary, value_set=self.vocabulary), -1).to_numpy().astype(np.int64) + 1
         numbers = np.insert(place[words.indices.to_numpy()], bounds[1:], 0)  # a word that no item has ends each text
         bounds = bounds + np.arange(len(bounds))
-        hashes = running_hashes(numbers, self.least)
         pairs = set()
-        for at in np.flatnonzero(np.isin(hashes, self.hashes)).tolist():
-            text = int(np.searchsorted(bounds, at, side="right")) - 1
-            pairs.update((text, number) for number in self.seeds[int(hashes[at])])
+        for size, seeds in self.seeds.items():
+            hashes = running_hashes(numbers, size)
+            for at in np.flatnonzero(np.isin(hashes, np.array([*seeds], np.uint64))).tolist():
+                text = int(np.searchsorted(bounds, at, side="right")) - 1
+                pairs.update((text, number) for number in seeds[int(hashes[at])])
         found = []
         for text, number in sorted(pairs):
             item_id, item = self.items[number]
             own = numbers[bounds[text] : bounds[text + 1]]
-            sizes = [length for _, _, length in tile(item, own, self.least)]
+            sizes = [length for _, _, length in tile(item, own, min(self.least, len(item)))]
             if sizes:
                 found.append((text, item_id, sum(sizes) / len(item), len(sizes), max(sizes)))
         return found
@@ -130,9 +153,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
     """Pairs of a document and a test item of which the document holds at least ``threshold``.
 
     Returns doc_id, item_id, coverage, n_tiles and longest (words in the longest tile).
-    Words are compared in lower case, without punctuation. Tiles have ``least`` words or
-    more, so an item of fewer words never matches, nor does an empty or null text. Test
-    items are broadcast in blocks of ``block_chars`` characters at most, but for longer
+    Words are compared in lower case, without punctuation; in Chinese, Japanese, Thai and other
+    scripts without spaces, each letter is a word. Tiles have ``least`` words or more; an item of
+    fewer words must occur whole. An item or text without words never matches. Test items are broadcast in blocks of ``block_chars`` characters at most, but for longer
     items, and each block meets all documents. Without items the result is empty.
     Repeated rows give repeated pairs.
     """

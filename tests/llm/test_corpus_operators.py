@@ -130,7 +130,7 @@ def test_reordered_benchmark_passages_are_found(spark):
     moved = " ".join(["other", *words[20:], "text,", *words[:20], "end"]).upper()
     rows = [(1, moved), (2, " ".join(words[:10])), (3, None), (4, "short one"), (5, " ".join(f"{a} x" for a in words))]
     found = contamination.contaminated(docs(spark, rows), items, block_chars=50).collect()
-    assert [tuple(row) for row in found] == [(1, 1, 1.0, 2, 20)]
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0, 2, 20), (4, 3, 1.0, 1, 2)]
 
 
 def test_secrets_are_scanned_once_for_each_rule_version(spark, tmp_path):
