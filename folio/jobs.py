@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from folio.functions import html as html_fn
 from folio.functions import product as product_fn
 from folio.operators import merge, report, validate
-from folio.plans import crawl, extract, load
+from folio.plans import crawl, extract, live, load
 from folio.schema import BOOKS_COLUMNS, RECORD_FIELDS
 from folio.session import fresh_dir, lasting_dir
 from folio.sources.tables import read_table, run_started_at, spread, table_path
@@ -506,6 +506,22 @@ def refresh_restart(spark: SparkSession, root: str, run: int = DEFAULT_RESTART_R
     return refresh.refresh_catalog(wh, runs, sites, listing, product, run, _now(spark, root, run)).books
 
 
+def refresh_live(spark: SparkSession, root: str, now: datetime.datetime | None = None, fetching: live.Fetching = live.Fetching(),
+                 warehouse: Warehouse | None = None) -> live.LiveRefresh:
+    """Crawl the sites listed in ``live_sites`` and load what they sell into books, with ``now`` (UTC) as their load time.
+
+    Beside the new books, the result has where each listing stopped, the quarantined links and
+    the violations of rejected sites; all of them are saved in a folder that is logged.
+    """
+    import logging
+
+    wh = warehouse or lasting_warehouse(spark, root, "refresh_live")
+    folder = fresh_dir(spark, "refresh_live")
+    logging.getLogger(__name__).info("fetched pages and reports of the live crawl are in %s", folder)
+    moment = now or datetime.datetime.now(datetime.timezone.utc)
+    return live.refresh_live(wh, read_table(spark, root, "live_sites"), load.timestamp_literal(moment), folder, fetching)
+
+
 # -- approximate answers ------------------------------------------------------------
 
 

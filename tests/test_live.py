@@ -34,6 +34,9 @@ def test_sites_are_crawled_and_loaded_apart(spark, tmp_path):
         assert sorted((r["site_id"], r["page_no"], r["stop_page"]) for r in pages.collect()) == [(1, 1, 4), (1, 2, 4), (1, 3, 4), (2, 1, 2), (3, 1, 2)]
         assert sorted((r["site_id"], r["stop_page"], bool(r["stop_error"])) for r in stops.collect()) == [(1, 4, True), (2, 2, True), (3, 2, True), (4, 1, True)]
 
+        saved = spark.read.parquet(str(tmp_path / f"wave{wave}" / "stops"))
+        assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, stops.collect()))
+
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     now = load.timestamp_literal(datetime(2025, 1, 2))
     result = live.refresh_live(warehouse, sites, now, str(tmp_path / "run1"), fetching)

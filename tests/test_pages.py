@@ -261,3 +261,12 @@ def test_every_opening_tag_gives_an_element(spark, css_class, whole):
     df = spark.createDataFrame([(page,) for page in pages], "html string")
     found = [row[0] for row in df.select(html_fn.select_elements(F.col("html"), "p", css_class, whole)).collect()]
     assert found == [_expected_elements(page, css_class, whole) for page in pages]
+
+
+def test_bad_pages_are_saved_beside_the_records(spark, sf0001):
+    folder = jobs.save_extraction(spark, sf0001)
+    good, bad = jobs.extract_products(spark, sf0001, folder), jobs.extract_products_quarantine(spark, sf0001, folder)
+    saved = spark.read.parquet(folder)
+    assert good.count() == saved.where("outcome = 'records'").count() > 0
+    assert bad.count() == saved.where("outcome = 'quarantine' AND size(reasons) > 0").count() > 0
+    assert saved.count() == spark.read.parquet(f"{sf0001}/product_pages.parquet").count()
