@@ -346,8 +346,7 @@ def save_extraction(spark: SparkSession, root: str) -> str:
 
 
 def _extracted(spark: SparkSession, root: str, folder: str | None, outcome: str) -> DataFrame:
-    schema = extract.records_and_reasons(read_table(spark, root, "product_pages")).schema
-    return crawl.read_marked(spark, folder or save_extraction(spark, root), schema).where(F.col("outcome") == outcome)
+    return crawl.read_marked(spark, folder or save_extraction(spark, root), extract.MARKED_SCHEMA).where(F.col("outcome") == outcome)
 
 
 def extract_products(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
