@@ -161,7 +161,7 @@ def read_blocks(html: str) -> list[Block]:
     return blocks
 
 
-@lru_cache(maxsize=1 << 16)
+@lru_cache(maxsize=10_000)
 def _role(style: str) -> int:
     """-1 for an element that names itself as something else than the article, 1 for the article, 0 otherwise.
 
@@ -175,10 +175,16 @@ def _role(style: str) -> int:
     return int(tag in ARTICLE_NAMES or bool(ARTICLE_NAMES.intersection(names)))
 
 
+@lru_cache(maxsize=10_000)
 def _tag(style: str) -> str:
     return style.partition(".")[0].partition("#")[0]
 
 
+@lru_cache(maxsize=10_000)
+def _branch_key(branch: tuple[str, ...]) -> int:
+    return _key(branch)
+
+
 def _key(path: tuple[str, ...]) -> int:
     return int.from_bytes(hashlib.blake2b("\n".join(path).encode(), digest_size=8).digest(), "big", signed=True)
 
@@ -213,14 +219,18 @@ class Evidence(NamedTuple):
 def page_evidence(blocks: list[Block]) -> dict[tuple[str, ...], Evidence]:
     """What one page says about each of its branches."""
     plain, linked, own, sections = Counter(), Counter(), Counter(), {}
+    of_path: dict[tuple[str, ...], list[int]] = {}
     for block in blocks:
-        in_links = min(block.linked, len(block.text))
-        section = max((depth for depth, style in enumerate(block.path, 1) if _tag(style) in SECTIONS), default=0)
-        for depth in range(len(block.path) + 1):
-            branch = block.path[:depth]
-            plain[branch] += len(block.text) - in_links
+        sums, in_links = of_path.setdefault(block.path, [0, 0]), min(block.linked, len(block.text))
+        sums[0] += len(block.text) - in_links
+        sums[1] += in_links
+    for path, (unlinked, in_links) in of_path.items():
+        section = max((depth for depth, style in enumerate(path, 1) if _tag(style) in SECTIONS), default=0)
+        for depth in range(len(path) + 1):
+            branch = path[:depth]
+            plain[branch] += unlinked
             linked[branch] += in_links
-            own[branch] += len(block.text) - in_links if depth >= section else 0
+            own[branch] += unlinked if depth >= section else 0
             if depth and _tag(branch[-1]) in SECTIONS and _role(branch[-1]) != -1:
                 sections.setdefault(branch[:-1], set()).add(branch)
     largest = {parent: sorted(((plain[branch], branch) for branch in found), reverse=True)[:2] for parent, found in sections.items()}
@@ -253,7 +263,7 @@ def _observe(batches):
             evidence, whole = page_evidence(blocks), _key(tuple(block.text for block in blocks))
             for branch, (layout, content) in _looks(blocks).items():
                 if not any(_tag(style) in NEVER_ARTICLE for style in branch):
-                    key = _key(branch)
+                    key = _branch_key(branch)
                     rows.append((host, key, 0, _key((layout,)), *evidence[branch][:5]))
                     rows.append((host, key, 1, _key((content,)), 0, 0, 0, 0, 0))
                     rows.append((host, key, 2, whole, 0, 0, 0, 0, 0))
@@ -295,16 +305,22 @@ def main_text(html: str | None, site: dict[int, Evidence] | None = None) -> str:
     * The story begins at an element marked as the article, or at the first section with mostly text of its own.
     """
     blocks, kept, marked, apart = read_blocks(html or ""), [], False, False
-    alone, site = page_evidence(blocks), site or {}
+    site, alone = site or {}, {}
     verdicts: dict[tuple[str, ...], tuple[bool, bool, bool]] = {(): (True, False, False)}
 
+    def evidence(branch):
+        known = site.get(_branch_key(branch))
+        if known is None and not alone:
+            alone.update(page_evidence(blocks))
+        return known or alone[branch]
+
     def verdict(branch):
         """Whether the branch stays, is in the story, and is in an element marked as the article."""
         if branch not in verdicts:
             stays, story, article = verdict(branch[:-1])
             if stays:
                 tag, role = _tag(branch[-1]), _role(branch[-1])
-                known = site.get(_key(branch), alone[branch])
+                known = evidence(branch)
                 named = role == -1 or (tag == "header" and not story)
                 small = not story and tag not in INLINE and (known.minor or (known.menu and role != 1))
                 stays = not (known.alike or small or (named and (tag in NEVER_ARTICLE or not known.whole)))
@@ -327,20 +343,18 @@ def main_text(html: str | None, site: dict[int, Evidence] | None = None) -> str:
 def extract_main_text(pages: DataFrame, least_pages: int = 3, least_importance: float = 0.2, host_parts: int = 64) -> DataFrame:
     """page_id, url and text: the main text of every page, empty if there is none.
 
-    A branch is judged by its site if at least ``least_pages`` pages and a thousandth of the pages
-    with the host's most frequent branch have it; so a host's list of branches is at most a thousand
-    times as long as a page's, however many pages there are. Rarer branches are judged by
-    their page. A null html is an empty page. Pages without a host, because their url is
+    A branch is judged by its site if at least ``least_pages`` pages and a thousandth of
+    the host's pages have it; so a host's list of branches is at most a thousand times as
+    long as a page's, however many pages there are. Rarer branches are judged by their page. A null html is an empty page. Pages without a host, because their url is
     null or no address, are taken as one site. Every host's pages are dealt to
     ``host_parts`` parts, each with its own copy of the host's list, so that a large host
     isn't one task's work.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("host"))
-    branches = site_branches(rows.select("host", "html"))
-    sizes = branches.groupBy("host").agg(F.max("n_pages").alias("most_pages"))
     site = (
-        branches.join(sizes, "host")
-        .where((F.col("n_pages") >= least_pages) & (F.col("n_pages") * 1000 >= F.col("most_pages")))
+        site_branches(rows.select("host", "html")).where(F.col("n_pages") >= least_pages)
+        .join(rows.groupBy("host").agg(F.count("*").alias("host_pages")), "host")
+        .where(F.col("n_pages") * 1000 >= F.col("host_pages"))
         .groupBy("host").agg(F.collect_list(F.struct(
             "branch", *Evidence._fields[:5], (F.col("importance") < least_importance).alias("alike"))).alias("site"))
         .select("host", "site", F.explode(F.sequence(F.lit(0), F.lit(host_parts - 1))).alias("part"))
