@@ -224,6 +224,22 @@ def mirror_books(spark: SparkSession, root: str, url: str | None = None, table:
     return spark.createDataFrame(sent, "run_id long, inserted long, updated long, copy_rows long")  # one row per run
 
 
+def books_changes_stream(spark: SparkSession, root: str, after: int = 0) -> DataFrame:
+    """Load every staged batch into books and follow the changes as a stream, from version ``after`` on.
+
+    Returns a row per change: the version of books that it made, the upc, what happened to
+    the book, and its price and stock before and after.
+    """
+    from folio.streaming.books import save_changes
+
+    wh = _warehouse(spark, root, "books_changes_stream", keep_changes=True)
+    load.replay_batches(wh, read_table(spark, root, "book_batches"), _started(spark, root), fresh_dir(spark, "batches-by-run"))
+    changes = save_changes(wh, fresh_dir(spark, "book-changes"), fresh_dir(spark, "book-changes-checkpoint"), after)
+    kind = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return changes.select("version", "upc", kind.alias("change"), *(
+        F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("price", "stock") for side in ("before", "after")))
+
+
 def book_history(spark: SparkSession, root: str) -> DataFrame:
     """Every state each book passed through, with the runs that began and ended it."""
     from folio.operators import history
