@@ -24,7 +24,7 @@ NO_WORD = r"[^\pL\pN_]+"
 #: Letters of scripts that put no spaces between words; each counts as a word.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 BASE = np.array([0x9E3779B97F4A7C15], np.uint64)  # an array, as its products wrap around
-FOUND = "doc_id long, item_id long, coverage double, n_tiles int, longest int"
+FOUND = "doc_id long, item_id long, coverage double, n_tiles int, longest int, text_hash long"
 
 
 def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -152,15 +152,17 @@ def _blocks(benchmark: DataFrame, size: int):
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, least: int = 5, block_chars: int = 8 << 20) -> DataFrame:
     """Pairs of a document and a test item of which the document holds at least ``threshold``.
 
-    Returns doc_id, item_id, coverage, n_tiles and longest (words in the longest tile).
+    Returns doc_id, item_id, coverage, n_tiles, longest (words in the longest tile) and text_hash,
+    which tells documents apart that have no id or the same one.
     Words are compared in lower case, without punctuation; in Chinese, Japanese, Thai and other
     scripts without spaces, each letter is a word. Tiles have ``least`` words or more; an item of
-    fewer words must occur whole. An item or text without words never matches. Test items are broadcast in blocks of ``block_chars`` characters at most, but for longer
-    items, and each block meets all documents. Without items the result is empty.
+    fewer words must occur whole. An item or text without words never matches. Test items are
+    broadcast in blocks of ``block_chars`` characters at most, but for longer items, and each
+    block meets all documents. Without items the result is empty.
     Repeated rows give repeated pairs.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
     result = spark.createDataFrame([], FOUND)
     for block in _blocks(benchmark, block_chars):
         shared = spark.sparkContext.broadcast(block)
@@ -168,10 +170,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
         def compare(batches, shared=shared):
             items = Items(shared.value, least)
             for batch in batches:
-                rows = [(batch["doc_id"][row[0]].as_py(), *row[1:]) for row in items.matches(batch["text"]) if row[2] >= threshold]
-                columns = list(zip(*rows)) or [[]] * 5
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
-                names = ("doc_id", "item_id", "coverage", "n_tiles", "longest")
+                rows = [(batch["doc_id"][row[0]].as_py(), *row[1:], batch["text_hash"][row[0]].as_py()) for row in items.matches(batch["text"]) if row[2] >= threshold]
+                columns = list(zip(*rows)) or [[]] * 6
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int64())
+                names = ("doc_id", "item_id", "coverage", "n_tiles", "longest", "text_hash")
                 yield pa.record_batch({name: pa.array(column, kind) for name, column, kind in zip(names, columns, kinds)})
 
         result = result.unionByName(texts.mapInArrow(compare, FOUND))
@@ -180,4 +182,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
 
 def contamination_report(spark, root: str) -> DataFrame:
     """Documents of the corpus that hold most of a benchmark item, with the item and how much of it."""
-    return contaminated(documents(spark, root), read_table(spark, root, "benchmark"))
+    return contaminated(documents(spark, root), read_table(spark, root, "benchmark")).drop("text_hash")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.rows import documents
+from folio.session import fresh_dir
 
 SYMBOLS = "#*$%&|<>"
 SPACE_CHARS = " \t\n\v\f\r"
@@ -85,15 +86,19 @@ def measure_text(text: str | None) -> tuple[int, ...]:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """doc_id and the measures of every whole text; a null text has no words."""
+    """doc_id, text_hash and the measures of every whole text; a null text has no words.
+
+    The hash tells rows apart that have no id or the same one.
+    """
     names = [*MEASURES, "n_bytes"]
 
     def run(batches):
         for batch in batches:
             rows = np.array([measure_text(text) for text in batch["text"].to_pylist()], np.int64).reshape(-1, len(names))
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | {name: rows[:, i].copy() for i, name in enumerate(names)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"]} | {name: rows[:, i].copy() for i, name in enumerate(names)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(["doc_id long", *(f"{n} long" for n in names)]))
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, ", ".join(f"{name} long" for name in ["doc_id", "text_hash", *names]))
 
 
 def fit_votes(votes: np.ndarray, counts: np.ndarray, steps: int = 200) -> tuple[float, np.ndarray]:
@@ -117,13 +122,16 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, steps: int = 200) -> tuple[
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """doc_id, the measures, quality (probability of being good) and kept, from a model fitted on all of ``docs``.
+    """doc_id, text_hash, the measures, quality (probability of being good) and kept, from a model fitted on all of ``docs``.
 
     A text of fewer than ten words, or with over a fifth of its words in repeated
     stretches of five, fails outright: base_failed is true, and it is not kept. An
-    empty table gives an empty result.
+    empty table gives an empty result. The measures are saved in the shared folder, as both
+    the model and the verdicts need them.
     """
-    measured = measure(docs).withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
+    path = fresh_dir(docs.sparkSession, "text-measures")
+    measure(docs).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path).withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
     names = [f"vote_{i}" for i in range(len(rules))]
     voted = measured.withColumns({name: F.when(F.col("n_words") > 0, rule.vote()).otherwise(-1) for name, rule in zip(names, rules)})
     patterns = voted.groupBy(*names).count().collect()

@@ -92,10 +92,13 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+STORED = "doc_id long, part int, place long, ids array<int>"
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Encode every document and write doc_id, part and ids to ``path`` as ORC.
+    """Encode every document and write doc_id, part, place and ids to ``path`` as ORC.
 
-    Files, and rows in them, follow ascending doc_id; part numbers the files. The
+    Files, and rows in them, follow ascending doc_id; part numbers the files, and place the rows of a file. The
     tokenizer must split at white space. A null text has the end id only.
     Documents with the same id, or none (first), are kept each.
     """
@@ -103,16 +106,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches):
-        encoder = _encoder(definition.value)
+        encoder, place = _encoder(definition.value), 0
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "part": batch["part"], "ids": encoder(batch["text"], end_id)})
+            places = pa.array(np.arange(place, place + len(batch)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "part": batch["part"], "place": places, "ids": encoder(batch["text"], end_id)})
+            place += len(batch)
 
     (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
         .sortWithinPartitions("doc_id")
         .withColumn("part", F.spark_partition_id())
-        .mapInArrow(encode, "doc_id long, part int, ids array<int>")
+        .mapInArrow(encode, STORED)
         .write.option("orc.compress", "ZSTD").option("orc.row.index.stride", 5000)
         .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01)
         .orc(path)
@@ -120,8 +125,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 
 def read_token_files(spark, path: str) -> DataFrame:
-    """doc_id, part and ids as written; filters on doc_id skip files, stripes and row groups by their statistics."""
-    return spark.read.schema("doc_id long, part int, ids array<int>").orc(path)
+    """doc_id, part, place and ids as written; filters on doc_id skip files, stripes and row groups by their statistics."""
+    return spark.read.schema(STORED).orc(path)
 
 
 def _checksums(batches):
@@ -129,7 +134,7 @@ def _checksums(batches):
         ids, values = batch["ids"], batch["ids"].values.to_numpy().astype("<u4", copy=False)
         bounds = ids.offsets.to_numpy()
         yield pa.record_batch({
-            "doc_id": batch["doc_id"], "part": batch["part"],
+            "doc_id": batch["doc_id"], "part": batch["part"], "place": batch["place"],
             "n_tokens": pa.array(np.diff(bounds), pa.int64()),
             "ids_crc32": pa.array([zlib.crc32(values[a:b]) for a, b in itertools.pairwise(bounds)], pa.int64()),
         })
@@ -140,11 +145,11 @@ def token_index(tokens: DataFrame) -> DataFrame:
 
     Each file sums up its own documents; only the totals of the files are added up in one place.
     """
-    rows = tokens.mapInArrow(_checksums, "doc_id long, part int, n_tokens long, ids_crc32 long")
+    rows = tokens.mapInArrow(_checksums, "doc_id long, part int, place long, n_tokens long, ids_crc32 long")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     totals = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    within = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(totals, "part").select(
         "doc_id", (F.col("base") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start"), "n_tokens", "ids_crc32"
     )

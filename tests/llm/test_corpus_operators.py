@@ -96,12 +96,15 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd_rows, tmp_path):
     tokenizer = Tokenizer.from_file(token_files.tokenizer_file())
     tokenizer.encode_special_tokens = True
     path = f"{tmp_path}/tokens"
+    odd_rows = [*odd_rows, (None, "two rows without an id")]
     token_files.write_token_files(docs(spark, [*odd_rows, (9, "a\x01b <|endoftext|> \x01")]), path, token_files.tokenizer_file())
     stored = token_files.read_token_files(spark, path)
     for row in stored.collect():
-        text = dict([*odd_rows, (9, "a\x01b <|endoftext|> \x01")])[row.doc_id] or ""
-        assert row.ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        texts = [text or "" for doc, text in [*odd_rows, (9, "a\x01b <|endoftext|> \x01")] if doc == row.doc_id]
+        assert row.ids in [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    kept = stored.orderBy("part", "place").collect()
     index = token_files.token_index(stored).orderBy("start").collect()
+    assert [(row.doc_id, row.n_tokens) for row in index] == [(row.doc_id, len(row.ids)) for row in kept]
     assert [row.start for row in index] == np.cumsum([0, *(row.n_tokens for row in index)])[:-1].tolist()
 
 
@@ -129,7 +132,7 @@ def test_reordered_benchmark_passages_are_found(spark):
     items = spark.createDataFrame([(1, " ".join(words)), (2, None), (3, "short one")], "item_id long, text string")
     moved = " ".join(["other", *words[20:], "text,", *words[:20], "end"]).upper()
     rows = [(1, moved), (2, " ".join(words[:10])), (3, None), (4, "short one"), (5, " ".join(f"{a} x" for a in words))]
-    found = contamination.contaminated(docs(spark, rows), items, block_chars=50).collect()
+    found = contamination.contaminated(docs(spark, rows), items, block_chars=50).drop("text_hash").collect()
     assert sorted(map(tuple, found)) == [(1, 1, 1.0, 2, 20), (4, 3, 1.0, 1, 2)]
 
 

@@ -24,3 +24,15 @@ def test_documents_without_an_id_stay_unless_they_repeat_others(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     found = sorted((row.doc_id or 0, row.text.split("0")[0]) for row in kept)
     assert found == [(0, "blue"), (0, "green"), (7, "red"), (8, "grey"), (8, "grey")]
+
+
+def test_rows_without_an_id_or_with_the_same_one_are_judged_each(spark, tmp_path):
+    clean = " ".join(f"the word{i} and" for i in range(60))
+    leak = " ".join(f"question{i}" for i in range(40))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, clean), (None, "bad " * 80), (None, leak), (5, clean + " five"), (5, leak), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = [tuple(row) for row in corpus_pipeline.keep_good(spark, docs, "").collect()]
+    assert (None, clean) in good and (5, clean + " five") in good and (None, "bad " * 80) not in good and (6, None) not in good
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(repr(row) for row in rows if row[1] != leak)
