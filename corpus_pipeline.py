@@ -19,10 +19,16 @@ from folio.session import fresh_dir
 from folio.sources.tables import read_table
 
 
+def rows_named(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` with (left_semi) or without (left_anti) a row in ``verdicts``, by id and text; ids may be null or repeated."""
+    named = verdicts.select(F.col("doc_id").alias("named_id"), "text_hash").distinct()
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("named_id")) & (F.xxhash64(docs["text"]) == named["text_hash"])
+    return docs.join(named, same, how)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality rules accept."""
-    good = judge(docs).where("kept").select(F.col("doc_id").alias("good_id"))
-    return docs.join(good.distinct(), docs["doc_id"].eqNullSafe(F.col("good_id")), "left_semi")
+    """Documents that the quality rules accept, judged row by row."""
+    return rows_named(docs, judge(docs).where("kept"), "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,9 +46,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that don't hold most of a benchmark item."""
-    leaks = contaminated(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that don't hold most of a benchmark item, judged row by row."""
+    return rows_named(docs, contaminated(docs, read_table(spark, root, "benchmark")), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
