@@ -29,7 +29,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes good up to one value of a measure and bad from another on; between them it abstains."""
+    """Votes good up to one value of a measure and bad from another on; between them, and without a value, it abstains."""
 
     name: str
     value: str
@@ -45,7 +45,7 @@ RULES = (
     Rule("symbols", "n_symbols / n_words", 0.02, 0.15),
     Rule("repeated phrases", "n_repeat_words / n_words", 0.08, 0.3),
     Rule("repeated lines", "n_dup_lines / n_lines", 0.1, 0.4),
-    Rule("capitals", "n_upper / n_letters", 0.1, 0.3),
+    Rule("capitals", "try_divide(n_upper, n_letters)", 0.1, 0.3),
     Rule("other characters", "1 - n_letters / n_bytes", 0.3, 0.45),
     Rule("vocabulary", "1 - n_distinct_words / n_words", 0.5, 0.85),
     Rule("shortness", "1 / n_words", 0.04, 0.08),

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
+from itertools import product
+
 import corpus_pipeline
 
 
@@ -36,3 +38,11 @@ def test_rows_without_an_id_or_with_the_same_one_are_judged_each(spark, tmp_path
     assert (None, clean) in good and (5, clean + " five") in good and (None, "bad " * 80) not in good and (6, None) not in good
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(map(repr, map(tuple, left))) == sorted(repr(row) for row in rows if row[1] != leak)
+
+
+def test_documents_without_letters_are_judged(spark):
+    numbers = " ".join(str(1000 + i) for i in range(40))
+    words = ["".join(letters) for letters in product("bdfgk", "aeiou", "lmnrs", "t")]
+    rows = [(i, " ".join(words[i : i + 60])) for i in range(50)] + [(100, numbers)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {*range(50)} <= {row.doc_id for row in corpus_pipeline.keep_good(spark, docs, "").collect()}
