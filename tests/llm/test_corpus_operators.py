@@ -230,6 +230,14 @@ def test_long_clean_texts_are_kept(spark):
     assert kept == {*range(300), 1000}
 
 
+def test_capitals_are_not_judged_without_letters(spark):
+    rows = [(1, " ".join(str(1000 + i) for i in range(40))), (2, "1 + 1"), (3, "A plain line of text with ten or more words in it.")]
+    found = {row.doc_id: row for row in quality.judge(docs(spark, rows)).collect()}
+    capitals = f"vote_{[rule.name for rule in quality.RULES].index('capitals')}"
+    assert {key: row[capitals] for key, row in found.items()} == {1: 0, 2: 0, 3: 1}
+    assert {key: row.base_failed for key, row in found.items()} == {1: False, 2: True, 3: False}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>é</p>" * 30
     rows = [(3, "http://a.example/", html), (1, "http://b.example/", html), (2, None, "short"), (5, "u", "short"), (4, "u", None)]
