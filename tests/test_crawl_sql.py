@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from folio import jobs
@@ -27,3 +29,26 @@ CASES = [
 def test_crawl_job_matches_expected_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def shop(spark, folder, anchors):
+    """Tables of one run and site whose first listing page has a tile around each anchor."""
+    tiles = "".join(f'<li class="col-xs-6 col-sm-4 col-md-3 col-lg-3"><p>{anchor}</p></li>' for anchor in anchors)
+    fetch = (1, 1, 1, "u", datetime(2025, 1, 1), 200, tiles, None)
+    kinds = "fetch_id long, run_id long, site_id long, url string, fetched_at timestamp_ntz, status int, html string, error string"
+    tables = {
+        "crawl_runs": spark.createDataFrame([(1, None)], "run_id long, max_pages int"),
+        "sites": spark.createDataFrame([(1, "http://a.example/")], "site_id long, base_url string"),
+        "catalog_pages": spark.createDataFrame([(*fetch, 1)], f"{kinds}, page_no long"),
+        "product_pages": spark.createDataFrame([], kinds),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_links_in_any_form_of_attribute_are_read(spark, tmp_path):
+    anchors = ['<a title="a > b" href="0">', "<A HREF = '1'>", "<a title=\"no href=x\" href=2 class=y>", '<a href="3>">', '<a title="5" disc" href="4">x</a>', '<a href="">']
+    root = shop(spark, tmp_path / "shop", anchors)
+    links = jobs.tile_links(spark, root)
+    assert {row.pos: row.url.removeprefix("http://a.example/") for row in links.collect()} == {0: "0", 1: "1", 2: "2", 3: "3>", 4: "4", 5: ""}
