@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from folio import jobs
 from folio.plans import crawl
@@ -52,3 +53,14 @@ def test_links_in_any_form_of_attribute_are_read(spark, tmp_path):
     root = shop(spark, tmp_path / "shop", anchors)
     links = jobs.tile_links(spark, root)
     assert {row.pos: row.url.removeprefix("http://a.example/") for row in links.collect()} == {0: "0", 1: "1", 2: "2", 3: "3>", 4: "4", 5: ""}
+
+
+def test_a_tile_without_a_link_does_not_stop_the_scrape(spark, tmp_path):
+    root = shop(spark, tmp_path / "shop", ['<a href="x">', "<a name='href=y'>", '<a href="x">', "none"])
+    marked = crawl.scrape_marked(*[spark.read.parquet(f"{root}/{name}.parquet") for name in ("crawl_runs", "catalog_pages", "product_pages", "sites")])
+    assert {row.pos: row.reasons for row in marked.collect()} == {0: ["fetch"], 1: ["link"], 2: ["fetch"], 3: ["link"]}
+    for job, sql in ((jobs.duplicate_links, crawl.DUPLICATE_LINKS_SQL), (jobs.refetch_queue, crawl.REFETCH_QUEUE_SQL)):
+        assert [row.url for row in job(spark, root).collect()] == ["http://a.example/x"]
+        assert_same_rows(job(spark, root), duck(root), sql)
+    with pytest.raises(PySparkException, match="tile without a link"):
+        jobs.tile_links(spark, root).collect()
