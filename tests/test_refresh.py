@@ -118,3 +118,20 @@ def test_a_crawl_without_links_changes_nothing(spark, sf0001):
     before = wh.ensure_books().count()
     result = refresh.refresh_catalog(wh, runs, sites, listing.filter("page_no > 1"), product, 14, F.current_timestamp())
     assert result.books.count() == before
+
+
+def _with_a_bare_tile(spark, root, folder):
+    """The tables of ``root``, where every first listing page begins with one more tile, which holds no link."""
+    bare = '<li class="col-xs-6 col-sm-4 col-md-3 col-lg-3"><p>sold out</p></li>'
+    for name in ("books", "crawl_runs", "sites", "product_pages", "catalog_pages"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        if name == "catalog_pages":
+            table = table.withColumn("html", F.when(F.col("page_no") == 1, F.concat(F.lit(bare), "html")).otherwise(F.col("html")))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{root}/book_batches.parquet").where("run_id = 1").write.parquet(f"{folder}/book_batches.parquet")
+    return str(folder)
+
+
+def test_a_tile_without_a_link_does_not_stop_a_refresh(spark, sf0001, tmp_path):
+    root = _with_a_bare_tile(spark, sf0001, tmp_path / "shop")
+    assert _rows(jobs.refresh_catalog(spark, root, 14)) == _rows(jobs.refresh_catalog(spark, sf0001, 14))
