@@ -135,3 +135,8 @@ def _with_a_bare_tile(spark, root, folder):
 def test_a_tile_without_a_link_does_not_stop_a_refresh(spark, sf0001, tmp_path):
     root = _with_a_bare_tile(spark, sf0001, tmp_path / "shop")
     assert _rows(jobs.refresh_catalog(spark, root, 14)) == _rows(jobs.refresh_catalog(spark, sf0001, 14))
+
+
+def test_a_tile_without_a_link_does_not_stop_a_restart(spark, sf0001, tmp_path):
+    root = _with_a_bare_tile(spark, sf0001, tmp_path / "shop")
+    assert _rows(jobs.refresh_restart(spark, root, 16)) == _rows(jobs.refresh_catalog(spark, sf0001, 16))
