@@ -140,3 +140,10 @@ def test_a_tile_without_a_link_does_not_stop_a_refresh(spark, sf0001, tmp_path):
 def test_a_tile_without_a_link_does_not_stop_a_restart(spark, sf0001, tmp_path):
     root = _with_a_bare_tile(spark, sf0001, tmp_path / "shop")
     assert _rows(jobs.refresh_restart(spark, root, 16)) == _rows(jobs.refresh_catalog(spark, sf0001, 16))
+
+
+def test_a_tile_without_a_link_does_not_stop_catching_up(spark, sf0001, tmp_path):
+    root = _with_a_bare_tile(spark, sf0001, tmp_path / "shop")
+    found = {row.run_id: (row.source, row.rows) for row in jobs.catch_up_loads(spark, root).collect()}
+    records = {row.run_id: row["count"] for row in jobs.scrape_products(spark, sf0001).groupBy("run_id").count().collect()}
+    assert {run: rows for run, (source, rows) in found.items() if source == "pages"} == records and found[1][0] == "batch"
