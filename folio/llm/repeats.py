@@ -10,8 +10,8 @@ occurs in one document only cannot repeat:
 1. Each shard publishes its sorted distinct anchors, 32 bits each. The runs of all
    shards are merged by binary search, and each shard learns which of its anchors
    other shards hold too.
-2. Each shard sorts the suffixes of the text around anchors held twice
-   (Larsson-Sadakane) and takes their common prefixes (Kasai). Suffixes that share
+2. Each shard sorts the suffixes of the text around anchors that two of its documents
+   hold (Larsson-Sadakane) and takes their common prefixes (Kasai). Suffixes that share
    ``width`` bytes are one string; all but its first document lose it at once. Only
    first occurrences go on, so copies within a shard are folded before any shuffle.
 3. First occurrences of all shards meet by anchor, where the earliest document wins.
@@ -137,7 +137,7 @@ def _local(bits: int, width: int, buckets: int):
         high = np.zeros(len(anchors), np.int64)
         np.minimum.at(low, place, shard.doc)
         np.maximum.at(high, place, shard.doc)
-        chosen = shard.pick((elsewhere | (low != high))[place])
+        chosen = shard.pick((low != high)[place])  # a string in two documents here has its anchor in both
         # The text under the chosen strings, end to end; a chosen string stays in one piece.
         covered = np.zeros(len(chosen) + 1, np.int32)
         first, last = _stretches(chosen)
@@ -190,10 +190,12 @@ def _equal_strings(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np
         hashes = np.full(len(starts), seed, np.uint64)
         for part in parts:
             hashes = _mixed(hashes ^ words[starts + part])
-        order = np.argsort(hashes, kind="stable")
-        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         at = starts[order]
-        head = at[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        head = at[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))][~new]
+        at = at[~new]
         if all((words[at + part] == words[head + part]).all() for part in parts):
             return order, new
 

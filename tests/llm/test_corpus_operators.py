@@ -286,3 +286,16 @@ def test_word_encoder_keeps_slices_apart():
         encoder = token_files.WordEncoder(file.read())
     texts = pa.array(["one", "two three", None, "one"])
     assert encoder(texts.slice(1), 2).to_pylist() == encoder(texts, 2).to_pylist()[1:]
+
+
+def test_only_text_that_a_shard_repeats_itself_is_sorted(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(repeats, "suffix_order", lambda text, depth: sizes.append(len(text)) or suffix_order(text, depth))
+    everywhere = pa.table({"shard": pa.array([0] * 4, pa.int32()), "bucket": pa.array(range(4), pa.int32()), "held": pa.array([b"\xff" * 1000] * 4)})
+    one, two, both = (np.random.default_rng(seed).bytes(400) for seed in range(3))
+    for texts, most in (([one, two], 0), ([one + both, two + both], 1000)):
+        table = pa.table({"doc_id": [1, 2], "text": pa.array(texts, pa.binary()), "shard": pa.array([0, 0], pa.int32())})
+        found = repeats._local(2, 50, 1)(table, everywhere).to_pylist()
+        assert sizes.pop() <= most
+        assert sum(np.frombuffer(row["counts"], np.int64).sum() for row in found if row["bucket"] >= 0) == (702 if not most else 1151)
+
