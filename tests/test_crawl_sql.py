@@ -55,6 +55,13 @@ def test_links_in_any_form_of_attribute_are_read(spark, tmp_path):
     assert {row.pos: row.url.removeprefix("http://a.example/") for row in links.collect()} == {0: "0", 1: "1", 2: "2", 3: "3>", 4: "4", 5: ""}
 
 
+def test_a_link_after_thousands_of_attributes_is_read(spark, tmp_path):
+    anchor = f"<a{' data-x="1"' * 20_000} href=\"x\">"
+    root = shop(spark, tmp_path / "shop", [anchor, anchor])
+    assert [(row.url, row.times) for row in jobs.duplicate_links(spark, root).collect()] == [("http://a.example/x", 2)]
+    assert_same_rows(jobs.duplicate_links(spark, root), duck(root), crawl.DUPLICATE_LINKS_SQL)
+
+
 def test_a_tile_without_a_link_does_not_stop_the_scrape(spark, tmp_path):
     root = shop(spark, tmp_path / "shop", ['<a href="x">', "<a name='href=y'>", '<a href="x">', "none"])
     marked = crawl.scrape_marked(*[spark.read.parquet(f"{root}/{name}.parquet") for name in ("crawl_runs", "catalog_pages", "product_pages", "sites")])
